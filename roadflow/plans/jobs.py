@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.operators import quality as Q
 from roadflow.operators import reports as R
 from roadflow.operators import sites as S
 from roadflow.operators.staging import stage_readings
@@ -140,3 +141,48 @@ def stage_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest_counts(T.readings(spark, data_dir), month_manifest(spark))
+
+
+# --- quality ---
+
+def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings failing a check, stored apart from clean rows and read back."""
+    from roadflow.plans.quality import quarantine, store_classified
+    root = new_run_dir(spark, "quarantine_bad_readings")
+    return quarantine(store_classified(T.readings(spark, data_dir), f"{root}/classified"))
+
+
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings once each, stored by source month and read back."""
+    from roadflow.plans.quality import store_classified, store_clean
+    root = new_run_dir(spark, "clean_readings")
+    classified = store_classified(T.readings(spark, data_dir), f"{root}/classified")
+    return store_clean(classified, f"{root}/clean")
+
+
+def stray_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.stray_month_rows(T.readings(spark, data_dir))
+
+
+def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dedupe_readings(T.readings(spark, data_dir))
+
+
+def duplicate_readings_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duplicate_readings_by_file(T.readings(spark, data_dir))
+
+
+def speed_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.speed_order_check(T.readings(spark, data_dir))
+
+
+def profile_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.profile_source_files(T.readings(spark, data_dir))
+
+
+def geohash_key_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.geohash_key_issues(T.readings(spark, data_dir))
+
+
+def position_cell_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.position_cell_check(T.readings(spark, data_dir))

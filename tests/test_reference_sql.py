@@ -15,6 +15,9 @@ CHECKED = [
     "hour_of_day_profile", "map_points", "month_year_comparison", "district_time_series",
     "publish_reports", "stage_row_counts", "stage_landed_readings", "monthly_file_manifest",
     "site_registry", "unmatched_sites", "address_history",
+    "quarantine_bad_readings", "clean_readings", "stray_month_rows", "dedupe_readings",
+    "duplicate_readings_by_file", "speed_order_check", "profile_source_files",
+    "geohash_key_issues", "position_cell_check",
 ]
 ORDERED = {"district_time_series"}
 
