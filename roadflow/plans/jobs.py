@@ -186,3 +186,44 @@ def geohash_key_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_cell_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.position_cell_check(T.readings(spark, data_dir))
+
+
+# --- re-issued files ---
+
+def ingest_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed re-issue rows, stored by batch with the quarantine beside them."""
+    from roadflow.plans.ingest import ingest_feed
+    return ingest_feed(T.feed_lines(spark, data_dir), new_run_dir(spark, "ingest_reissued_files"))
+
+
+def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unloadable data lines, written beside the staged data and read back."""
+    from roadflow.plans.ingest import ingest_feed
+    root = new_run_dir(spark, "quarantine_feed_lines")
+    ingest_feed(T.feed_lines(spark, data_dir), root)
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.sources.feed import check_file_headers as headers
+    return headers(T.feed_lines(spark, data_dir))
+
+
+def reload_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged months with every re-issued month replaced whole by its re-issue."""
+    from roadflow.plans.ingest import reload_reissued
+    path = f"{new_run_dir(spark, 'reload_reissued_months')}/staged"
+    store_staged(stage_readings(T.readings(spark, data_dir)), path)
+    return reload_reissued(spark, path, T.feed_lines(spark, data_dir))
+
+
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage, merge re-issued months, enrich and publish; return published row counts."""
+    from roadflow.plans.enrichment import build_enrichment
+    from roadflow.plans.ingest import reload_reissued
+    root = new_run_dir(spark, "refresh_all")
+    store_staged(stage_readings(T.readings(spark, data_dir)), f"{root}/staged")
+    merged = reload_reissued(spark, f"{root}/staged", T.feed_lines(spark, data_dir))
+    e = build_enrichment(merged, T.geocodes(spark, data_dir), T.districts(spark, data_dir), root)
+    counts = publish(e, f"{root}/published")
+    return counts_frame(spark, counts, "table_name", "row_count", REPORT_TABLES)

@@ -18,6 +18,8 @@ CHECKED = [
     "quarantine_bad_readings", "clean_readings", "stray_month_rows", "dedupe_readings",
     "duplicate_readings_by_file", "speed_order_check", "profile_source_files",
     "geohash_key_issues", "position_cell_check",
+    "ingest_reissued_files", "quarantine_feed_lines", "check_file_headers",
+    "reload_reissued_months", "refresh_all",
 ]
 ORDERED = {"district_time_series"}
 
