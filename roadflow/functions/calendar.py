@@ -36,3 +36,14 @@ def hour_start(ts: Column | str) -> Column:
     """The timestamp truncated to its hour, kept zoneless."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.date_trunc("hour", ts).cast("timestamp_ntz")
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 of a zoneless timestamp, independent of the session zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The zoneless timestamp ``seconds`` after 1970-01-01 00:00."""
+    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -8,7 +8,9 @@ several tasks by salting, so no single task receives all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension broadcast to every task, in rows.
@@ -20,15 +22,19 @@ DEFAULT_SALTS = 32
 def join_small_side(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
                     small_rows: int | None = None,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                    salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Equi-join a large table to a dimension.
+                    salts: int = DEFAULT_SALTS, extra: Column | None = None) -> DataFrame:
+    """Equi-join a large table to a dimension, optionally with an extra condition.
 
     ``small`` should be a stored table, since its row count is taken here
     unless ``small_rows`` is given.  Supported joins keep every large-side row
     at most once per matching dimension row: inner, left, left_semi, left_anti.
+    ``extra`` (for example a time range) may name columns of both sides, which
+    apart from the keys must not share names.
     """
     keys = [on] if isinstance(on, str) else list(on)
     n = small.count() if small_rows is None else small_rows
+    if extra is not None:
+        return _conditional_join(big, small, keys, how, extra, n <= max_broadcast_rows, salts)
     if n <= max_broadcast_rows:
         return big.join(F.broadcast(small), keys, how)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
@@ -37,6 +43,21 @@ def join_small_side(big: DataFrame, small: DataFrame, on: str | list[str], how:
     return big_salted.join(small_salted, keys + ["_salt"], how).drop("_salt")
 
 
+def _conditional_join(big: DataFrame, small: DataFrame, keys: list[str], how: str, extra: Column,
+                      broadcast: bool, salts: int) -> DataFrame:
+    right = small.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                         *[c for c in small.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_r_{k}") for k in keys]) & extra
+    drop = [f"_r_{k}" for k in keys]
+    if broadcast:
+        return big.join(F.broadcast(right), cond, how).drop(*drop)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    left = big.withColumn("_salt", salt)
+    right = right.withColumn("_r_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return (left.join(right, cond & (F.col("_salt") == F.col("_r_salt")), how)
+            .drop(*drop, "_salt", "_r_salt"))
+
+
 def substring_join(texts: DataFrame, patterns: DataFrame, text_col: str, pattern_col: str,
                    patterns_rows: int | None = None,
                    max_broadcast_rows: int = 10_000, gram: int = 4) -> DataFrame:

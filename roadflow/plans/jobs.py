@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.operators import analytics as A
+from roadflow.operators import faults as FL
 from roadflow.operators import quality as Q
 from roadflow.operators import reports as R
 from roadflow.operators import sites as S
+from roadflow.operators import timeseries as TS
 from roadflow.operators.staging import stage_readings
 from roadflow.plans.enrichment import enrichment_of, enriched_of
 from roadflow.plans.reporting import REPORT_TABLES, counts_frame, publish
@@ -227,3 +230,102 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     e = build_enrichment(merged, T.geocodes(spark, data_dir), T.districts(spark, data_dir), root)
     counts = publish(e, f"{root}/published")
     return counts_frame(spark, counts, "table_name", "row_count", REPORT_TABLES)
+
+
+# --- district analytics over enriched readings ---
+
+def busiest_sites_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.busiest_sites_top_k(enriched_of(spark, data_dir, "busiest_sites_top_k"))
+
+
+def weekday_weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.weekday_weekend_profile(enriched_of(spark, data_dir, "weekday_weekend_profile"))
+
+
+def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    monthly = R.report_district_monthly(enriched_of(spark, data_dir, "year_over_year_change"))
+    return A.year_over_year_change(monthly)
+
+
+def district_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    monthly = R.report_district_monthly(enriched_of(spark, data_dir, "district_rank_by_month"))
+    return A.district_rank_by_month(monthly)
+
+
+def speed_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.speed_volume_correlation(enriched_of(spark, data_dir, "speed_volume_correlation"))
+
+
+def district_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.district_traffic_share(enriched_of(spark, data_dir, "district_traffic_share"))
+
+
+def speed_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.speed_band_histogram(enriched_of(spark, data_dir, "speed_band_histogram"))
+
+
+def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_sites(enriched_of(spark, data_dir, "approx_distinct_sites"))
+
+
+def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_speed_quantiles(enriched_of(spark, data_dir, "approx_speed_quantiles"))
+
+
+# --- per-site time series ---
+
+def rush_hour_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.rush_hour_peaks(T.readings(spark, data_dir))
+
+
+def hour_matrix_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.hour_matrix_pivot(T.readings(spark, data_dir))
+
+
+def site_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.site_speed_percentiles(T.readings(spark, data_dir))
+
+
+def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.anomaly_scores(T.readings(spark, data_dir))
+
+
+def rolling_24h_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.rolling_24h_volume(T.readings(spark, data_dir))
+
+
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.congestion_episodes(T.readings(spark, data_dir))
+
+
+def site_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.site_coverage_gaps(T.readings(spark, data_dir))
+
+
+def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.hourly_gap_fill(T.readings(spark, data_dir))
+
+
+def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.monthly_completeness(T.readings(spark, data_dir))
+
+
+# --- faults ---
+
+def merged_fault_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FL.merged_fault_intervals(T.fault_reports(spark, data_dir))
+
+
+def fault_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FL.fault_impact(T.fault_reports(spark, data_dir), T.readings(spark, data_dir))
+
+
+def fault_free_district_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district-month report without readings taken during a site's fault."""
+    root = new_run_dir(spark, "fault_free_district_monthly")
+    intervals = materialize(FL.merged_fault_intervals(T.fault_reports(spark, data_dir)),
+                            f"{root}/fault_intervals")
+    enriched = enriched_of(spark, data_dir, "fault_free_district_monthly")
+    kept = FL.drop_fault_rows(enriched, intervals)
+    return kept.groupBy(*R.DISTRICT_MONTHLY_KEYS).agg(F.count(F.lit(1)).alias("n_readings"),
+                                                       *R.averages())

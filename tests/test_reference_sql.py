@@ -20,13 +20,23 @@ CHECKED = [
     "geohash_key_issues", "position_cell_check",
     "ingest_reissued_files", "quarantine_feed_lines", "check_file_headers",
     "reload_reissued_months", "refresh_all",
+    "busiest_sites_top_k", "weekday_weekend_profile", "year_over_year_change",
+    "district_rank_by_month", "speed_volume_correlation", "district_traffic_share",
+    "speed_band_histogram", "rush_hour_peaks", "hour_matrix_pivot", "site_speed_percentiles",
+    "anomaly_scores", "rolling_24h_volume", "congestion_episodes", "site_coverage_gaps",
+    "hourly_gap_fill", "monthly_completeness", "merged_fault_intervals", "fault_impact",
+    "fault_free_district_monthly",
 ]
 ORDERED = {"district_time_series"}
+# Jobs whose output has a row per site and hour of the whole period.
+TINY_ONLY = {"hourly_gap_fill"}
 
 
 @pytest.mark.parametrize("name", CHECKED)
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
 def test_job_matches_reference_sql(spark, request, name, folder):
+    if name in TINY_ONLY and folder != "tiny_dir":
+        pytest.skip("large output; compared on the smallest folder")
     data_dir = request.getfixturevalue(folder)
     got = spark_rows(getattr(jobs, name)(spark, data_dir))
     want = duck_rows(duck(data_dir), reference_sql(name))
