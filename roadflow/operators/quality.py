@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import batch_of_file
-from roadflow.functions.geohash import cell_bounds, inside_cell, is_canonical
+from roadflow.functions.geohash import inside_bounds, is_canonical, with_cell_bounds
 
 READING_COLUMNS = ["DATE_TIME", "LONGITUDE", "LATITUDE", "GEOHASH", "MINIMUM_SPEED",
                    "MAXIMUM_SPEED", "AVERAGE_SPEED", "NUMBER_OF_VEHICLES", "SOURCE_FILE"]
@@ -27,13 +27,15 @@ def _outside(c: Column, lo: int, hi: int) -> Column:
     return c.isNotNull() & ((c < lo) | (c > hi))
 
 
-def failed_check(r: DataFrame | None = None) -> Column:
-    """The first validity check a raw reading fails, or null when it passes all."""
+def failed_check() -> Column:
+    """The first validity check a raw reading fails, or null when it passes all.
+
+    Expects the cell columns of :func:`with_cell_bounds` on GEOHASH.
+    """
     g = F.col("GEOHASH")
     ts = F.col("DATE_TIME")
     data_batch = F.year(ts) * 100 + F.month(ts)
     file_batch = batch_of_file("SOURCE_FILE")
-    cell = cell_bounds(g)
     lat, lon = F.col("LATITUDE"), F.col("LONGITUDE")
     out_of_range = (_outside(F.col("MINIMUM_SPEED"), *SPEED_RANGE)
                     | _outside(F.col("MAXIMUM_SPEED"), *SPEED_RANGE)
@@ -45,13 +47,14 @@ def failed_check(r: DataFrame | None = None) -> Column:
             .when(ts.isNull(), "no_time")
             .when(~file_batch.eqNullSafe(data_batch), "wrong_file")
             .when(lat.isNull() | lon.isNull(), "no_position")
-            .when(~inside_cell(cell, lat, lon), "cell_mismatch")
+            .when(~inside_bounds(lat, lon), "cell_mismatch")
             .when(out_of_range, "out_of_range"))
 
 
 def classify_readings(readings: DataFrame) -> DataFrame:
     """Raw readings with ``reason``: the first failed check, or null for a clean row."""
-    return readings.select(*READING_COLUMNS, failed_check().alias("reason"))
+    return with_cell_bounds(readings, "GEOHASH").select(*READING_COLUMNS,
+                                                        failed_check().alias("reason"))
 
 
 def quarantine_bad_readings(readings: DataFrame) -> DataFrame:
@@ -157,10 +160,9 @@ def position_cell_check(readings: DataFrame) -> DataFrame:
     """Per file: rows checked against their cell, rows outside it, and those that fit swapped."""
     g, lat, lon = F.col("GEOHASH"), F.col("LATITUDE"), F.col("LONGITUDE")
     checked = is_canonical(g) & lat.isNotNull() & lon.isNotNull()
-    cell = cell_bounds(g)
-    outside = checked & ~inside_cell(cell, lat, lon)
-    swapped = outside & inside_cell(cell, lon, lat)
-    return readings.groupBy(F.col("SOURCE_FILE").alias("source_file")).agg(
+    outside = checked & ~inside_bounds(lat, lon)
+    swapped = outside & inside_bounds(lon, lat)
+    return with_cell_bounds(readings, "GEOHASH").groupBy(F.col("SOURCE_FILE").alias("source_file")).agg(
         F.count_if(F.coalesce(checked, F.lit(False))).alias("checked"),
         F.count_if(F.coalesce(outside, F.lit(False))).alias("outside"),
         F.count_if(F.coalesce(swapped, F.lit(False))).alias("swapped_fit"))
