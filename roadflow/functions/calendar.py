@@ -47,3 +47,20 @@ def epoch_seconds(ts: Column | str) -> Column:
 def from_epoch_seconds(seconds: Column) -> Column:
     """The zoneless timestamp ``seconds`` after 1970-01-01 00:00."""
     return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+
+
+def as_instant(ts: Column | str) -> Column:
+    """A zoneless timestamp as an instant at the same UTC wall time, for event-time watermarks.
+
+    Built from epoch microseconds, so no session time zone (and no daylight
+    saving gap) is involved; :func:`as_wall_time` inverts it exactly.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)
+    return F.timestamp_micros(micros)
+
+
+def as_wall_time(instant: Column) -> Column:
+    """The zoneless timestamp of an instant made by :func:`as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
+                           F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -64,7 +64,7 @@ def hour_matrix_pivot(readings: DataFrame) -> DataFrame:
 
 # --- exact order statistics from value histograms ---
 
-def _value_at_rank(hist: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, Column]) -> DataFrame:
+def value_at_rank(hist: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, Column]) -> DataFrame:
     """Per group, the value at each 1-based rank of the sorted multiset given by (value, c) counts.
 
     The window runs over distinct values of one group, not over its rows.
@@ -91,7 +91,7 @@ def site_speed_percentiles(readings: DataFrame, percents: Sequence[int] = (10, 5
         F.count(F.lit(1)).alias("c"))
     n = F.col("n")
     ranks = {f"p{p}": F.floor((n * p + 99) / 100) for p in percents}
-    out = _value_at_rank(hist, ["geohash"], "v", ranks)
+    out = value_at_rank(hist, ["geohash"], "v", ranks)
     return out.select("geohash", "n", *[F.col(f"p{p}").cast("int").alias(f"p{p}") for p in percents])
 
 
@@ -105,11 +105,11 @@ def anomaly_scores(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
     rows = site_rows(readings, _valid_vehicles()).withColumn("hod", F.hour("date_time"))
     keys = ["geohash", "hod"]
     hist = rows.groupBy(*keys, F.col("vehicles").alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    med = _value_at_rank(hist, keys, "v", _median_ranks()).select(
+    med = value_at_rank(hist, keys, "v", _median_ranks()).select(
         *keys, ((F.col("lo") + F.col("hi")) / 2.0).alias("median"))
     dev = (hist.join(med, keys).groupBy(*keys, F.abs(F.col("v") - F.col("median")).alias("d"))
            .agg(F.sum("c").alias("c")))
-    mad = _value_at_rank(dev, keys, "d", _median_ranks()).select(
+    mad = value_at_rank(dev, keys, "d", _median_ranks()).select(
         *keys, ((F.col("lo") + F.col("hi")) / 2.0).alias("mad"))
     stats = med.join(mad, keys).where(F.col("mad") > 0)
     scored = join_small_side(rows, stats, keys, "inner")

@@ -329,3 +329,75 @@ def fault_free_district_monthly(spark: SparkSession, data_dir: str) -> DataFrame
     kept = FL.drop_fault_rows(enriched, intervals)
     return kept.groupBy(*R.DISTRICT_MONTHLY_KEYS).agg(F.count(F.lit(1)).alias("n_readings"),
                                                        *R.averages())
+
+
+# --- live feed ---
+
+def _parsed_live(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
+    from roadflow.streaming.live import parse_live_feed
+    root = new_run_dir(spark, name)
+    parsed, quarantine = parse_live_feed(spark, data_dir, root)
+    return root, parsed, quarantine
+
+
+def live_parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings parsed from the live feed by a streaming query, read back."""
+    from roadflow.streaming.live import read_parsed
+    _, parsed, _ = _parsed_live(spark, data_dir, "live_parse_messages")
+    return read_parsed(spark, parsed)
+
+
+def live_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of messages whose payload is not a JSON object."""
+    from roadflow.streaming.live import QUARANTINE_COLUMNS
+    _, _, quarantine = _parsed_live(spark, data_dir, "live_malformed_messages")
+    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+
+
+def live_hourly_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.streaming.live import hourly_site_counts
+    root, parsed, _ = _parsed_live(spark, data_dir, "live_hourly_site_counts")
+    return hourly_site_counts(spark, parsed, root)
+
+
+def live_late_policy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.streaming.live import late_policy_counts
+    root, parsed, _ = _parsed_live(spark, data_dir, "live_late_policy_counts")
+    return late_policy_counts(spark, parsed, root)
+
+
+def live_latest_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.streaming.live import latest_per_site
+    root, parsed, _ = _parsed_live(spark, data_dir, "live_latest_per_site")
+    return latest_per_site(spark, parsed, root)
+
+
+def live_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.streaming.live import sensor_sessions
+    root, parsed, _ = _parsed_live(spark, data_dir, "live_sensor_sessions")
+    return sensor_sessions(spark, parsed, root)
+
+
+def live_sliding_district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.streaming.live import sliding_district_volume
+    root, parsed, _ = _parsed_live(spark, data_dir, "live_sliding_district_volume")
+    tagged = enrichment_of(spark, data_dir, "live_sliding_district_volume").tagged
+    return sliding_district_volume(spark, parsed, tagged, root)
+
+
+def live_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.streaming.live import fault_alerts
+    root, parsed, _ = _parsed_live(spark, data_dir, "live_fault_alerts")
+    return fault_alerts(spark, parsed, T.fault_reports(spark, data_dir), root)
+
+
+def live_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.streaming.live import arrival_delays, read_parsed
+    _, parsed, _ = _parsed_live(spark, data_dir, "live_arrival_delays")
+    return arrival_delays(read_parsed(spark, parsed))
+
+
+def live_vs_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.streaming.live import file_reconciliation, read_parsed
+    _, parsed, _ = _parsed_live(spark, data_dir, "live_vs_file_reconciliation")
+    return file_reconciliation(read_parsed(spark, parsed), T.readings(spark, data_dir))

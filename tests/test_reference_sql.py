@@ -26,6 +26,10 @@ CHECKED = [
     "anomaly_scores", "rolling_24h_volume", "congestion_episodes", "site_coverage_gaps",
     "hourly_gap_fill", "monthly_completeness", "merged_fault_intervals", "fault_impact",
     "fault_free_district_monthly",
+    "live_parse_messages", "live_malformed_messages", "live_hourly_site_counts",
+    "live_late_policy_counts", "live_latest_per_site", "live_sensor_sessions",
+    "live_sliding_district_volume", "live_fault_alerts", "live_arrival_delays",
+    "live_vs_file_reconciliation",
 ]
 ORDERED = {"district_time_series"}
 # Jobs whose output has a row per site and hour of the whole period.
