@@ -401,3 +401,31 @@ def live_vs_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     from roadflow.streaming.live import file_reconciliation, read_parsed
     _, parsed, _ = _parsed_live(spark, data_dir, "live_vs_file_reconciliation")
     return file_reconciliation(read_parsed(spark, parsed), T.readings(spark, data_dir))
+
+
+# --- sampling, sketches and neighbourhoods ---
+
+def sample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.operators.approx import sample_readings as sample
+    return sample(T.readings(spark, data_dir))
+
+
+def approx_heavy_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.operators.approx import approx_heavy_sites as heavy
+    return heavy(T.readings(spark, data_dir))
+
+
+def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.operators.spatial import nearest_sites as nearest
+    root = new_run_dir(spark, "nearest_sites")
+    centroids = materialize(S.site_centroids(stage_readings(T.readings(spark, data_dir))),
+                            f"{root}/sites")
+    return nearest(centroids, store_dir=root)
+
+
+def site_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.operators.spatial import site_corridors as corridors
+    root = new_run_dir(spark, "site_corridors")
+    centroids = materialize(S.site_centroids(stage_readings(T.readings(spark, data_dir))),
+                            f"{root}/sites")
+    return corridors(centroids, root)

@@ -29,7 +29,7 @@ CHECKED = [
     "live_parse_messages", "live_malformed_messages", "live_hourly_site_counts",
     "live_late_policy_counts", "live_latest_per_site", "live_sensor_sessions",
     "live_sliding_district_volume", "live_fault_alerts", "live_arrival_delays",
-    "live_vs_file_reconciliation",
+    "live_vs_file_reconciliation", "nearest_sites",
 ]
 ORDERED = {"district_time_series"}
 # Jobs whose output has a row per site and hour of the whole period.
