@@ -429,3 +429,23 @@ def site_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     centroids = materialize(S.site_centroids(stage_readings(T.readings(spark, data_dir))),
                             f"{root}/sites")
     return corridors(centroids, root)
+
+
+# --- learned views ---
+
+def site_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.operators.models import site_profile_clusters as clusters
+    root = new_run_dir(spark, "site_profile_clusters")
+    pivot = materialize(TS.hour_matrix_pivot(T.readings(spark, data_dir)), f"{root}/pivot")
+    return clusters(pivot, store_dir=root)
+
+
+def vehicle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.operators.models import vehicle_forecast as forecast
+    return forecast(T.readings(spark, data_dir))
+
+
+def fault_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadflow.operators.models import fault_detector as detector
+    return detector(T.readings(spark, data_dir), T.fault_reports(spark, data_dir),
+                    new_run_dir(spark, "fault_detector"))
