@@ -109,3 +109,30 @@ def resume_ingest(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame
     newly = pending.select("file_name").distinct()
     newly.write.mode("append").parquet(_committed_dir(store))
     return read_ingest_store(spark, store)
+
+
+# --- monthly CSV files ---
+
+def ingest_monthly_files(spark: SparkSession, paths: list[str], staged_path: str,
+                         header: bool = True) -> DataFrame:
+    """Load monthly CSV files in one scan into the staged store, one batch per source file.
+
+    Each file's rows replace that file's batch partition (dynamic overwrite),
+    so loading a month again, or rerunning after a failure, never duplicates
+    rows and leaves other months untouched.
+    """
+    from roadflow.operators.staging import stage_readings
+    from roadflow.sources.landing import read_monthly_csv
+    store_staged(stage_readings(read_monthly_csv(spark, paths, header)), staged_path)
+    return read_staged(spark, staged_path)
+
+
+def refresh_from_files(spark: SparkSession, paths: list[str], feed: DataFrame,
+                       geocodes: DataFrame, districts: DataFrame, root: str) -> dict[str, int]:
+    """The whole flow from monthly files: stage, merge re-issues, enrich, publish five tables."""
+    from roadflow.plans.enrichment import build_enrichment
+    from roadflow.plans.reporting import publish
+    ingest_monthly_files(spark, paths, f"{root}/staged")
+    merged = reload_reissued(spark, f"{root}/staged", feed)
+    e = build_enrichment(merged, geocodes, districts, root)
+    return publish(e, f"{root}/published")
