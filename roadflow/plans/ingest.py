@@ -15,6 +15,7 @@ from roadflow.functions.calendar import batch_of_file
 from roadflow.operators.joins import join_small_side
 from roadflow.operators.staging import STAGED_COLUMNS
 from roadflow.plans.staging import STAGED_SCHEMA, read_staged, store_staged
+from roadflow.sinks.store import materialize
 from roadflow.sources.feed import (
     INGESTED_COLUMNS, bind_fields, classify_lines, file_headers, line_problem, parse_bound,
 )
@@ -22,10 +23,17 @@ from roadflow.sources.feed import (
 INGESTED_SCHEMA = "file_name string, line_no bigint, " + STAGED_SCHEMA
 
 
-def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed rows and quarantined lines of the feed, from one binding of fields."""
+def parse_feed(feed: DataFrame, store_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parsed rows and quarantined lines of the feed, from one binding of fields.
+
+    With ``store_dir`` the per-file header table is stored first, so its size
+    check and its broadcast read the stored rows instead of rescanning lines.
+    """
     classified = classify_lines(feed)
-    bound = bind_fields(classified, file_headers(classified))
+    headers = file_headers(classified)
+    if store_dir:
+        headers = materialize(headers, f"{store_dir}/file_headers")
+    bound = bind_fields(classified, headers)
     parsed = parse_bound(bound)
     quarantined = (bound.select("file_name", "line_no", line_problem().alias("reason"), "line")
                    .where(F.col("reason").isNotNull()))
@@ -34,7 +42,7 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_feed(feed: DataFrame, root: str) -> DataFrame:
     """Write parsed rows by batch and the quarantine beside them; return the stored rows."""
-    parsed, quarantined = parse_feed(feed)
+    parsed, quarantined = parse_feed(feed, root)
     (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{root}/staged"))
     quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
