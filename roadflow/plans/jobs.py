@@ -11,19 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import analytics as A
+from roadflow.operators import approx as AP
 from roadflow.operators import faults as FL
+from roadflow.operators import models as M
 from roadflow.operators import quality as Q
 from roadflow.operators import reports as R
 from roadflow.operators import sites as S
+from roadflow.operators import spatial as SP
 from roadflow.operators import timeseries as TS
 from roadflow.operators.staging import stage_readings
-from roadflow.plans.enrichment import enrichment_of, enriched_of
+from roadflow.plans import ingest as IN
+from roadflow.plans import quality as QP
+from roadflow.plans.enrichment import build_enrichment, enrichment_of, enriched_of
 from roadflow.plans.reporting import REPORT_TABLES, counts_frame, publish
 from roadflow.plans.staging import (
     month_manifest, monthly_file_manifest as manifest_counts, read_staged, store_staged,
 )
 from roadflow.sinks.store import materialize, new_run_dir
+from roadflow.sources import feed as FD
 from roadflow.sources import tables as T
+from roadflow.streaming import live as LV
 
 
 # --- sites ---
@@ -150,17 +157,15 @@ def monthly_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings failing a check, stored apart from clean rows and read back."""
-    from roadflow.plans.quality import quarantine, store_classified
     root = new_run_dir(spark, "quarantine_bad_readings")
-    return quarantine(store_classified(T.readings(spark, data_dir), f"{root}/classified"))
+    return QP.quarantine(QP.store_classified(T.readings(spark, data_dir), f"{root}/classified"))
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings once each, stored by source month and read back."""
-    from roadflow.plans.quality import store_classified, store_clean
     root = new_run_dir(spark, "clean_readings")
-    classified = store_classified(T.readings(spark, data_dir), f"{root}/classified")
-    return store_clean(classified, f"{root}/clean")
+    classified = QP.store_classified(T.readings(spark, data_dir), f"{root}/classified")
+    return QP.store_clean(classified, f"{root}/clean")
 
 
 def stray_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,38 +200,32 @@ def position_cell_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed re-issue rows, stored by batch with the quarantine beside them."""
-    from roadflow.plans.ingest import ingest_feed
-    return ingest_feed(T.feed_lines(spark, data_dir), new_run_dir(spark, "ingest_reissued_files"))
+    return IN.ingest_feed(T.feed_lines(spark, data_dir), new_run_dir(spark, "ingest_reissued_files"))
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unloadable data lines, written beside the staged data and read back."""
-    from roadflow.plans.ingest import ingest_feed
     root = new_run_dir(spark, "quarantine_feed_lines")
-    ingest_feed(T.feed_lines(spark, data_dir), root)
+    IN.ingest_feed(T.feed_lines(spark, data_dir), root)
     return spark.read.parquet(f"{root}/quarantine")
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.sources.feed import check_file_headers as headers
-    return headers(T.feed_lines(spark, data_dir))
+    return FD.check_file_headers(T.feed_lines(spark, data_dir))
 
 
 def reload_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged months with every re-issued month replaced whole by its re-issue."""
-    from roadflow.plans.ingest import reload_reissued
     path = f"{new_run_dir(spark, 'reload_reissued_months')}/staged"
     store_staged(stage_readings(T.readings(spark, data_dir)), path)
-    return reload_reissued(spark, path, T.feed_lines(spark, data_dir))
+    return IN.reload_reissued(spark, path, T.feed_lines(spark, data_dir))
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, merge re-issued months, enrich and publish; return published row counts."""
-    from roadflow.plans.enrichment import build_enrichment
-    from roadflow.plans.ingest import reload_reissued
     root = new_run_dir(spark, "refresh_all")
     store_staged(stage_readings(T.readings(spark, data_dir)), f"{root}/staged")
-    merged = reload_reissued(spark, f"{root}/staged", T.feed_lines(spark, data_dir))
+    merged = IN.reload_reissued(spark, f"{root}/staged", T.feed_lines(spark, data_dir))
     e = build_enrichment(merged, T.geocodes(spark, data_dir), T.districts(spark, data_dir), root)
     counts = publish(e, f"{root}/published")
     return counts_frame(spark, counts, "table_name", "row_count", REPORT_TABLES)
@@ -334,118 +333,100 @@ def fault_free_district_monthly(spark: SparkSession, data_dir: str) -> DataFrame
 # --- live feed ---
 
 def _parsed_live(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
-    from roadflow.streaming.live import parse_live_feed
     root = new_run_dir(spark, name)
-    parsed, quarantine = parse_live_feed(spark, data_dir, root)
+    parsed, quarantine = LV.parse_live_feed(spark, data_dir, root)
     return root, parsed, quarantine
 
 
 def live_parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings parsed from the live feed by a streaming query, read back."""
-    from roadflow.streaming.live import read_parsed
     _, parsed, _ = _parsed_live(spark, data_dir, "live_parse_messages")
-    return read_parsed(spark, parsed)
+    return LV.read_parsed(spark, parsed)
 
 
 def live_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of messages whose payload is not a JSON object."""
-    from roadflow.streaming.live import QUARANTINE_COLUMNS
     _, _, quarantine = _parsed_live(spark, data_dir, "live_malformed_messages")
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    return spark.read.parquet(quarantine).select(*LV.QUARANTINE_COLUMNS)
 
 
 def live_hourly_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.streaming.live import hourly_site_counts
     root, parsed, _ = _parsed_live(spark, data_dir, "live_hourly_site_counts")
-    return hourly_site_counts(spark, parsed, root)
+    return LV.hourly_site_counts(spark, parsed, root)
 
 
 def live_late_policy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.streaming.live import late_policy_counts
     root, parsed, _ = _parsed_live(spark, data_dir, "live_late_policy_counts")
-    return late_policy_counts(spark, parsed, root)
+    return LV.late_policy_counts(spark, parsed, root)
 
 
 def live_latest_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.streaming.live import latest_per_site
     root, parsed, _ = _parsed_live(spark, data_dir, "live_latest_per_site")
-    return latest_per_site(spark, parsed, root)
+    return LV.latest_per_site(spark, parsed, root)
 
 
 def live_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.streaming.live import sensor_sessions
     root, parsed, _ = _parsed_live(spark, data_dir, "live_sensor_sessions")
-    return sensor_sessions(spark, parsed, root)
+    return LV.sensor_sessions(spark, parsed, root)
 
 
 def live_sliding_district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.streaming.live import sliding_district_volume
     root, parsed, _ = _parsed_live(spark, data_dir, "live_sliding_district_volume")
     tagged = enrichment_of(spark, data_dir, "live_sliding_district_volume").tagged
-    return sliding_district_volume(spark, parsed, tagged, root)
+    return LV.sliding_district_volume(spark, parsed, tagged, root)
 
 
 def live_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.streaming.live import fault_alerts
     root, parsed, _ = _parsed_live(spark, data_dir, "live_fault_alerts")
-    return fault_alerts(spark, parsed, T.fault_reports(spark, data_dir), root)
+    return LV.fault_alerts(spark, parsed, T.fault_reports(spark, data_dir), root)
 
 
 def live_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.streaming.live import arrival_delays, read_parsed
     _, parsed, _ = _parsed_live(spark, data_dir, "live_arrival_delays")
-    return arrival_delays(read_parsed(spark, parsed))
+    return LV.arrival_delays(LV.read_parsed(spark, parsed))
 
 
 def live_vs_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.streaming.live import file_reconciliation, read_parsed
     _, parsed, _ = _parsed_live(spark, data_dir, "live_vs_file_reconciliation")
-    return file_reconciliation(read_parsed(spark, parsed), T.readings(spark, data_dir))
+    return LV.file_reconciliation(LV.read_parsed(spark, parsed), T.readings(spark, data_dir))
 
 
 # --- sampling, sketches and neighbourhoods ---
 
 def sample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.operators.approx import sample_readings as sample
-    return sample(T.readings(spark, data_dir))
+    return AP.sample_readings(T.readings(spark, data_dir))
 
 
 def approx_heavy_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.operators.approx import approx_heavy_sites as heavy
-    return heavy(T.readings(spark, data_dir))
+    return AP.approx_heavy_sites(T.readings(spark, data_dir))
 
 
 def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.operators.spatial import nearest_sites as nearest
     root = new_run_dir(spark, "nearest_sites")
     centroids = materialize(S.site_centroids(stage_readings(T.readings(spark, data_dir))),
                             f"{root}/sites")
-    return nearest(centroids, store_dir=root)
+    return SP.nearest_sites(centroids, store_dir=root)
 
 
 def site_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.operators.spatial import site_corridors as corridors
     root = new_run_dir(spark, "site_corridors")
     centroids = materialize(S.site_centroids(stage_readings(T.readings(spark, data_dir))),
                             f"{root}/sites")
-    return corridors(centroids, root)
+    return SP.site_corridors(centroids, root)
 
 
 # --- learned views ---
 
 def site_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.operators.models import site_profile_clusters as clusters
     root = new_run_dir(spark, "site_profile_clusters")
     pivot = materialize(TS.hour_matrix_pivot(T.readings(spark, data_dir)), f"{root}/pivot")
-    return clusters(pivot, store_dir=root)
+    return M.site_profile_clusters(pivot, store_dir=root)
 
 
 def vehicle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.operators.models import vehicle_forecast as forecast
-    return forecast(T.readings(spark, data_dir))
+    return M.vehicle_forecast(T.readings(spark, data_dir))
 
 
 def fault_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadflow.operators.models import fault_detector as detector
-    return detector(T.readings(spark, data_dir), T.fault_reports(spark, data_dir),
+    return M.fault_detector(T.readings(spark, data_dir), T.fault_reports(spark, data_dir),
                     new_run_dir(spark, "fault_detector"))
