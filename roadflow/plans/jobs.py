@@ -69,9 +69,18 @@ def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- enrichment and reports ---
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched readings, written (replacing earlier output) and read back."""
+    """Enriched readings, written (replacing earlier output) and read back.
+
+    Row counts of the readings, sites, tagged sites and enriched rows are
+    stored beside them, showing what the two joins lose or duplicate.
+    """
     e = enrichment_of(spark, data_dir, "enrich_readings")
-    return materialize(e.enriched, f"{e.store_dir}/enriched")
+    enriched = materialize(e.enriched, f"{e.store_dir}/enriched")
+    counts = {"readings": T.readings(spark, data_dir).count(), "sites": e.centroids.count(),
+              "tagged_sites": e.tagged_rows, "enriched": enriched.count()}
+    counts_frame(spark, counts, "stage", "n_rows", list(counts)).write.mode("overwrite").parquet(
+        f"{e.store_dir}/stage_counts")
+    return enriched
 
 
 def report_site_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +165,14 @@ def monthly_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- quality ---
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings failing a check, stored apart from clean rows and read back."""
+    """Readings failing a check, stored apart from clean rows and read back.
+
+    Rows per failed check are stored beside the split.
+    """
     root = new_run_dir(spark, "quarantine_bad_readings")
-    return QP.quarantine(QP.store_classified(T.readings(spark, data_dir), f"{root}/classified"))
+    classified = QP.store_classified(T.readings(spark, data_dir), f"{root}/classified")
+    QP.counts_per_reason(classified).write.mode("overwrite").parquet(f"{root}/reason_counts")
+    return QP.quarantine(classified)
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
