@@ -194,3 +194,19 @@ def test_robust_scores_use_exact_medians(spark):
     assert len(got) == 2
     assert {(r.median, r.mad) for r in got} == {(12.0, 1.5)}
     assert got[0].z == pytest.approx((1000 - 12) / (1.4826 * 1.5))
+
+
+def test_merging_newer_answers_equals_a_full_rebuild(spark, odd_dir):
+    from roadflow.sources import tables
+    geocodes = tables.geocodes(spark, odd_dir)
+    times = sorted(r.requested_at for r in geocodes.select("requested_at").collect())
+    cut = times[len(times) // 2]
+    older = geocodes.where(geocodes.requested_at < cut)
+    newer = geocodes.where(geocodes.requested_at >= cut)
+    stored = sites.address_history(older)
+    merged = sites.merge_address_history(stored, newer)
+    want = sites.address_history(geocodes)
+    key = lambda r: (r.geohash, r.valid_from)
+    got_rows = sorted(merged.collect(), key=key)
+    want_rows = sorted(want.collect(), key=key)
+    assert [tuple(r) for r in got_rows] == [tuple(r) for r in want_rows]
