@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.calendar import epoch_seconds, from_epoch_seconds
 from roadflow.operators import analytics as A
 from roadflow.operators import approx as AP
 from roadflow.operators import faults as FL
@@ -63,7 +64,19 @@ def site_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.address_history(T.geocodes(spark, data_dir))
+    """The address dimension, stored from earlier answers and then merged with later ones.
+
+    Requests before the median request time build the stored dimension; the
+    later requests are merged into it, closing the versions they supersede.
+    """
+    geocodes = T.geocodes(spark, data_dir)
+    cut = geocodes.agg(from_epoch_seconds(
+        F.percentile_approx(epoch_seconds("requested_at"), 0.5, 10_000)).alias("cut"))
+    cut_at = cut.scalar()
+    root = new_run_dir(spark, "address_history")
+    stored = materialize(S.address_history(geocodes.where(F.col("requested_at") < cut_at)),
+                         f"{root}/stored")
+    return S.merge_address_history(stored, geocodes.where(F.col("requested_at") >= cut_at))
 
 
 # --- enrichment and reports ---
