@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,9 +35,9 @@ def month_file_name(year: Column, month: Column) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """The timestamp truncated to its hour, kept zoneless."""
+    """The zoneless timestamp truncated to its hour, without passing through any time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return from_epoch_seconds(F.floor(epoch_seconds(ts) / 3600) * 3600)
 
 
 def epoch_seconds(ts: Column | str) -> Column:
@@ -64,3 +66,8 @@ def as_wall_time(instant: Column) -> Column:
     """The zoneless timestamp of an instant made by :func:`as_instant`."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
                            F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+
+
+def wall_time(moment: dt.datetime) -> Column:
+    """A zoneless timestamp literal for a naive datetime, whatever the session or process zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S}'")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadflow.functions.calendar import epoch_seconds, from_epoch_seconds
+from roadflow.functions.calendar import epoch_seconds, from_epoch_seconds, hour_start
 from roadflow.operators.joins import join_small_side
 
 HOUR = 3600
@@ -210,7 +210,7 @@ def monthly_completeness(readings: DataFrame) -> DataFrame:
     rows = site_rows(readings)
     per = rows.groupBy("geohash", F.year("date_time").cast("int").alias("year"),
                        F.month("date_time").cast("int").alias("month")).agg(
-        F.countDistinct(F.date_trunc("hour", "date_time")).alias("hours_present"))
+        F.countDistinct(hour_start("date_time")).alias("hours_present"))
     days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
     return per.select("geohash", "year", "month", "hours_present",
                       (days * 24).cast("int").alias("hours_in_month"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadflow.functions.calendar import as_instant, as_wall_time
+from roadflow.functions.calendar import as_instant, as_wall_time, hour_start
 from roadflow.operators.timeseries import value_at_rank
 
 LIVE_SCHEMA = "msg_id bigint, received_at timestamp_ntz, geohash string, payload string"
@@ -200,7 +200,7 @@ def late_policy_counts(spark: SparkSession, parsed_path: str, root: str,
     plus the allowance; until then each micro-batch updates its row.
     """
     msgs = located(parsed_stream(spark, parsed_path)).withColumn(
-        "window_start", F.date_trunc("hour", "date_time").cast("timestamp_ntz"))
+        "window_start", hour_start("date_time"))
     on_time = (F.col("received_at")
                <= F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {allowance}"))
     agg = (msgs.withColumn("on_time", on_time).withColumn("_event", as_instant("date_time"))
@@ -355,7 +355,7 @@ def arrival_delays(parsed: DataFrame) -> DataFrame:
     lower median comes from a per-day histogram of delays, not a sort of rows.
     """
     msgs = parsed.where(F.col("date_time").isNotNull())
-    hour_end = F.date_trunc("hour", "date_time").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+    hour_end = hour_start("date_time") + F.expr("INTERVAL 1 HOUR")
     delays = msgs.select(
         F.to_date("date_time").alias("day"),
         (F.timestamp_diff("MICROSECOND", hour_end, F.col("received_at")) / 1e6).alias("delay"))

@@ -45,3 +45,19 @@ def test_job_matches_reference_sql(spark, request, name, folder):
     got = spark_rows(getattr(jobs, name)(spark, data_dir))
     want = duck_rows(duck(data_dir), reference_sql(name))
     assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+ZONE_SENSITIVE = ["live_late_policy_counts", "live_arrival_delays", "monthly_completeness",
+                  "fault_impact", "merged_fault_intervals", "report_district_monthly"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, tiny_dir, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = spark_rows(getattr(jobs, name)(spark, tiny_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = duck_rows(duck(tiny_dir), reference_sql(name))
+    assert_same_rows(got, want)
