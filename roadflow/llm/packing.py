@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.tokens import TokenEncoder
+from roadflow.llm.tokens import token_encoder
 
 PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -97,7 +97,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, size:
     partitions; ``offset`` counts from 0 without gaps in each sequence.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer_path)
+        encoder = token_encoder(tokenizer_path)
         packer = WindowPacker(size, open_windows, smallest_cut, TaskContext.get().partitionId() << 40)
 
         def placed() -> pa.RecordBatch:

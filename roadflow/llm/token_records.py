@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.shared_files import PendingFile, reading
-from roadflow.llm.tokens import TokenEncoder
+from roadflow.llm.tokens import token_encoder
 
 MASK_DELTA = 0xA282EAD8
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("n_tokens", "<i8")])
@@ -65,7 +65,7 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_path: str,
     width = 2 if vocabulary <= 1 << 16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TokenEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, part = token_encoder(tokenizer_path), TaskContext.get().partitionId()
         data = index = None
         offset = records = tokens = 0
         for batch in batches:

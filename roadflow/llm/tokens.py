@@ -2,14 +2,18 @@
 
 A byte-level BPE file never joins a word with the single space that follows
 it, so a text can be cut before such spaces and the ids of each piece kept.
-Where white space comes in longer runs the text stays in one piece.
+Where white space comes in longer runs the text stays in one piece.  New pieces
+are cut once more where a letter meets a punctuation mark or a line begins,
+which the tokenizer's own rules never join either.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +25,9 @@ from roadflow.llm.words import WordCache
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 TEXTS_AT_ONCE = 200
-CACHED_WORDS = 800_000
+CACHED_WORDS = 600_000
 LONG_SPACE = re.compile(r"\s\s")
+INNER_CUT = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?|#$%&*\n])|(?<=\n)(?=\S)")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -32,11 +37,17 @@ class TokenEncoder:
     def __init__(self, tokenizer_path: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.encode_special_tokens = True
-        self._at_start = WordCache(self._encode)
-        self._after_space = WordCache(lambda words: self._encode([" " + w for w in words]), CACHED_WORDS)
+        self._parts = WordCache(self._encode, CACHED_WORDS)
+        self._at_start = WordCache(self._joined)
+        self._after_space = WordCache(lambda words: self._joined([" " + w for w in words]), CACHED_WORDS)
+
+    def _joined(self, pieces: list[str]) -> list[bytes]:
+        cut = [(p,) if p[1:].isalpha() else INNER_CUT.split(p) for p in pieces]
+        self._parts.add(set().union(*cut))
+        return [b"".join(map(self._parts.__getitem__, parts)) for parts in cut]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, batch: pa.RecordBatch, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -55,6 +66,12 @@ class TokenEncoder:
                     (self._at_start[first], *map(self._after_space.__getitem__, rest), end)), "<u4")
 
 
+@lru_cache(maxsize=2)
+def token_encoder(tokenizer_path: str) -> TokenEncoder:
+    """The encoder of this Python process, so that later tasks find its words known."""
+    return TokenEncoder(tokenizer_path)
+
+
 def _pieces(text: str) -> tuple[str, list[str]]:
     """The text up to the first cut, and the pieces that follow a single space."""
     plain = text == text.strip() and not LONG_SPACE.search(text)
