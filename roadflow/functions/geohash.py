@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet, in code order (value 0 to 31).
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
-CANONICAL_PATTERN = "^[" + ALPHABET + "]{6}$"
+CANONICAL_PATTERN = "^[" + ALPHABET + "]{6}\\z"
 LENGTH = 6
 
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,52 +11,24 @@ from roadflow.operators.quality import READING_COLUMNS
 def sample_readings(readings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each reading independently with probability ``fraction`` (Bernoulli sampling).
 
-    The same seed over the same input gives the same rows.
-    """
-    return readings.select(*READING_COLUMNS).sample(withReplacement=False, fraction=fraction,
-                                                    seed=seed)
-
-
-def _misra_gries(k: int):
-    """A per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Each Arrow batch's exact counts are merged into the summary, which is
-    then cut back to ``k`` counters by subtracting the (k+1)-th largest count;
-    the undercount of any key stays below (rows seen) / (k + 1).
+    The draw depends on the seed, the file's name and the row's place in it, so
+    the same files give the same rows however Spark splits them.  ``readings``
+    must come straight from a file scan.
     """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            counts = pdf["geohash"].value_counts()
-            total += int(counts.sum())
-            for key, c in counts.items():
-                counters[key] = counters.get(key, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        yield pd.DataFrame({"geohash": pd.Series(list(counters), dtype=object),
-                            "count": pd.Series(list(counters.values()), dtype="int64"),
-                            "rows": pd.Series([0] * len(counters), dtype="int64")})
-        yield pd.DataFrame({"geohash": pd.Series([None], dtype=object),
-                            "count": pd.Series([0], dtype="int64"),
-                            "rows": pd.Series([total], dtype="int64")})
-    return summarise
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return readings.where(drawn < F.lit(int(fraction * (1 << 40)))).select(*READING_COLUMNS)
 
 
 def approx_heavy_sites(readings: DataFrame, report_share: float = 0.015,
-                       counters: int = 1000) -> DataFrame:
+                       counters: int = 10_000) -> DataFrame:
     """Sites holding a large share of readings, from one pass with bounded memory.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` counters; the
-    summaries are added up per site, so an estimate undercounts by at most
-    N / (counters + 1).  Sites whose estimate reaches ``report_share`` of all
-    rows are reported.  With the defaults every site with 2% of rows is
-    found, none under 1% is, and estimates are within 0.1% of N.
+    Spark's frequent-items sketch tracks ``counters`` sites at most.  With the
+    defaults every site with 2% of rows is found, none under 1% is, and
+    estimates are within 0.1% of all rows.
     """
-    keys = readings.where(F.col("GEOHASH").isNotNull()).select(F.col("GEOHASH").alias("geohash"))
-    summaries = keys.mapInPandas(_misra_gries(counters), "geohash string, count long, rows long")
-    merged = summaries.groupBy("geohash").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows")).scalar()
-    return (merged.where(F.col("geohash").isNotNull() & (F.col("est") >= total * report_share))
-            .select("geohash", F.col("est").cast("double").alias("est_rows")))
+    most = int(1 / report_share) + 1
+    found = readings.where("GEOHASH is not null").agg(
+        F.expr(f"approx_top_k(GEOHASH, {most}, {counters})").alias("top"), F.count("*").alias("n"))
+    return (found.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * report_share)
+            .select(F.col("item").alias("geohash"), F.col("count").cast("double").alias("est_rows")))

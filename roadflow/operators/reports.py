@@ -149,3 +149,18 @@ def district_time_series(district_monthly: DataFrame) -> DataFrame:
     return (rows.select("district", F.make_date("year", "month", F.lit(1)).alias("period"),
                         *AVERAGE_COLUMNS)
             .orderBy("district", "period"))
+
+
+def district_speed_trend(monthly: DataFrame) -> DataFrame:
+    """Least-squares slope of the monthly mean speed per district, in km/h a month.
+
+    Months weigh the same and missing ones leave a gap.  A slope under 1e-9 is 0,
+    and a district with a single month has none.
+    """
+    points = monthly.where("year is not null and month is not null and avg_average_speed_km_h is not null")
+    x = 12 * (F.col("year") - 2000) + F.col("month")
+    fitted = points.groupBy("district").agg(
+        F.count("*").alias("n_months"), F.regr_slope("avg_average_speed_km_h", x).alias("fit"))
+    slope = F.when(F.col("n_months") > 1, F.when(F.abs("fit") < 1e-9, 0.0).otherwise(F.col("fit")))
+    return fitted.select("district", "n_months", slope.alias("slope_km_h_per_month"),
+                         (slope < 0).alias("slowing"))

@@ -8,6 +8,8 @@ keys instead of comparing all pairs.
 
 from __future__ import annotations
 
+from itertools import count
+
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -106,8 +108,7 @@ def close_pairs(centroids: DataFrame, within_km: float = 1.0) -> DataFrame:
             .select(F.col("geohash").alias("u"), F.col("neighbour").alias("v")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, store_dir: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, store_dir: str) -> DataFrame:
     """The smallest node of each node's connected component (node, label).
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -118,7 +119,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, store_dir: str,
     both = materialize(both, f"{store_dir}/edges")
     labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")),
                          f"{store_dir}/labels_0")
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         nbr = (both.join(labels.withColumnRenamed("node", "v"), "v")
                .groupBy("u").agg(F.min("label").alias("nbr_label")))
         step = (labels.join(nbr.withColumnRenamed("u", "node"), "node", "left")

@@ -111,7 +111,7 @@ def anomaly_scores(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
            .agg(F.sum("c").alias("c")))
     mad = value_at_rank(dev, keys, "d", _median_ranks()).select(
         *keys, ((F.col("lo") + F.col("hi")) / 2.0).alias("mad"))
-    stats = med.join(mad, keys).where(F.col("mad") > 0)
+    stats = med.join(mad, keys).where(F.col("mad") > 0).checkpoint()  # counted, then joined
     scored = join_small_side(rows, stats, keys, "inner")
     z = (F.col("vehicles") - F.col("median")) / (F.lit(1.4826) * F.col("mad"))
     return (scored.withColumn("z", z).where(F.abs(F.col("z")) > threshold)

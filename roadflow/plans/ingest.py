@@ -68,11 +68,16 @@ def merge_reissued(staged: DataFrame, feed: DataFrame) -> DataFrame:
 def reload_reissued(spark: SparkSession, staged_path: str, feed: DataFrame) -> DataFrame:
     """Replace the stored partitions of re-issued months with the re-issue; keep all others.
 
-    Only the re-issued batch partitions are overwritten.  Running it again with
+    Only the re-issued batch partitions are overwritten; a re-issue without a
+    single row leaves its month empty.  Running it again with
     the same re-issue writes the same partitions again, so nothing doubles.
     """
     parsed, _ = parse_feed(feed)
     store_staged(parsed.select(*STAGED_COLUMNS, "batch"), staged_path)
+    emptied = reissued_batches(feed).join(parsed.select("batch").distinct(), "batch", "left_anti")
+    nothing = read_staged(spark, staged_path).select(*STAGED_COLUMNS).where("false")
+    for row in emptied.collect():  # one row per month at most
+        nothing.write.mode("overwrite").parquet(f"{staged_path}/batch={row.batch}")
     return read_staged(spark, staged_path)
 
 
@@ -96,7 +101,7 @@ def read_ingest_store(spark: SparkSession, store: str) -> DataFrame:
     """Rows of committed files only; output of an uncommitted load stays invisible."""
     rows = (spark.read.schema(INGESTED_SCHEMA).option("basePath", f"{store}/rows")
             .parquet(f"{store}/rows"))
-    return (rows.join(F.broadcast(committed_files(spark, store)), "file_name", "left_semi")
+    return (rows.join(committed_files(spark, store), "file_name", "left_semi")
             .select(*INGESTED_COLUMNS))
 
 
@@ -110,7 +115,7 @@ def resume_ingest(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame
     restart to rewrite exactly the uncommitted files.
     """
     committed = committed_files(spark, store)
-    pending = feed.join(F.broadcast(committed), "file_name", "left_anti")
+    pending = feed.join(committed, "file_name", "left_anti")
     parsed, _ = parse_feed(pending)
     (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").parquet(f"{store}/rows"))

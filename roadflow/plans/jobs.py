@@ -26,9 +26,10 @@ from roadflow.plans import quality as QP
 from roadflow.plans.enrichment import build_enrichment, enrichment_of, enriched_of
 from roadflow.plans.reporting import REPORT_TABLES, counts_frame, publish
 from roadflow.plans.staging import (
-    month_manifest, monthly_file_manifest as manifest_counts, read_staged, store_staged,
+    month_manifest, monthly_file_manifest as manifest_counts, read_staged, source_file_uris as file_uris,
+    store_staged,
 )
-from roadflow.sinks.store import materialize, new_run_dir
+from roadflow.sinks.store import materialize, new_run_dir, table_dir
 from roadflow.sources import feed as FD
 from roadflow.sources import tables as T
 from roadflow.streaming import live as LV
@@ -76,7 +77,8 @@ def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "address_history")
     stored = materialize(S.address_history(geocodes.where(F.col("requested_at") < cut_at)),
                          f"{root}/stored")
-    return S.merge_address_history(stored, geocodes.where(F.col("requested_at") >= cut_at))
+    merged = S.merge_address_history(stored, geocodes.where(F.col("requested_at") >= cut_at))
+    return materialize(merged, table_dir(spark, "address_history"))
 
 
 # --- enrichment and reports ---
@@ -88,7 +90,7 @@ def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     stored beside them, showing what the two joins lose or duplicate.
     """
     e = enrichment_of(spark, data_dir, "enrich_readings")
-    enriched = materialize(e.enriched, f"{e.store_dir}/enriched")
+    enriched = materialize(e.enriched, table_dir(spark, "enriched"))
     counts = {"readings": T.readings(spark, data_dir).count(), "sites": e.centroids.count(),
               "tagged_sites": e.tagged_rows, "enriched": enriched.count()}
     counts_frame(spark, counts, "stage", "n_rows", list(counts)).write.mode("overwrite").parquet(
@@ -97,19 +99,33 @@ def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_site_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.report_site_hourly(enriched_of(spark, data_dir, "report_site_hourly"))
+    """Published as ``reports_avg``, replacing what was there."""
+    report = R.report_site_hourly(enriched_of(spark, data_dir, "report_site_hourly"))
+    return materialize(report, table_dir(spark, "reports_avg"))
 
 
 def report_district_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.report_district_monthly(enriched_of(spark, data_dir, "report_district_monthly"))
+    """Published as ``reports_district``, replacing what was there."""
+    report = R.report_district_monthly(enriched_of(spark, data_dir, "report_district_monthly"))
+    return materialize(report, table_dir(spark, "reports_district"))
 
 
 def report_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.report_location_counts(enriched_of(spark, data_dir, "report_location_counts"))
+    """Published as ``reports_location``, replacing what was there."""
+    report = R.report_location_counts(enriched_of(spark, data_dir, "report_location_counts"))
+    return materialize(report, table_dir(spark, "reports_location"))
 
 
 def report_overall_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.report_overall_monthly(enriched_of(spark, data_dir, "report_overall_monthly"))
+    """Published as ``reports_overall``, replacing what was there."""
+    report = R.report_overall_monthly(enriched_of(spark, data_dir, "report_overall_monthly"))
+    return materialize(report, table_dir(spark, "reports_overall"))
+
+
+def district_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend of each district's monthly mean speed, to flag those that slow down."""
+    return R.district_speed_trend(R.report_district_monthly(
+        enriched_of(spark, data_dir, "district_speed_trend")))
 
 
 def report_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +155,9 @@ def district_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the five tables and return each one's row count."""
+    """Publish the five tables, replacing their content, and return each one's row count."""
     e = enrichment_of(spark, data_dir, "publish_reports")
-    counts = publish(e, f"{e.store_dir}/published")
+    counts = publish(e, table_dir(spark, "published"))
     return counts_frame(spark, counts, "table_name", "row_count", REPORT_TABLES)
 
 
@@ -171,6 +187,11 @@ def stage_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_staged(spark, path)
 
 
+def source_file_uris(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each expected monthly file comes from, and whether it still has to be fetched."""
+    return file_uris(T.readings(spark, data_dir))
+
+
 def monthly_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest_counts(T.readings(spark, data_dir), month_manifest(spark))
 

@@ -53,3 +53,14 @@ def monthly_file_manifest(readings: DataFrame, manifest: DataFrame) -> DataFrame
     return (manifest.join(loaded, "file_name", "left")
             .select("year", "month", "file_name", "batch",
                     F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows")))
+
+
+def source_file_uris(readings: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
+                     months: Sequence[int] = DEFAULT_MONTHS,
+                     base: str = "https://data.example.org/download") -> DataFrame:
+    """The URI of each expected monthly file, and whether no reading names it as its source yet."""
+    expected = month_manifest(readings.sparkSession, years, months).distinct().withColumn(
+        "uri", F.concat_ws("/", F.lit(base), "year", "file_name"))
+    loaded = readings.select(F.col("SOURCE_FILE").alias("file_name"), F.lit(True).alias("loaded")).distinct()
+    return expected.join(loaded, "file_name", "left").select(
+        "year", "month", "file_name", "uri", F.col("loaded").isNull().alias("to_fetch"))

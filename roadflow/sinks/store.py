@@ -30,6 +30,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/roadflow/{name}-{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The lasting place of a published table, which the next run replaces."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/roadflow/tables/{name}"
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   dynamic: bool = False) -> None:
     """Overwrite ``path`` with ``df``; with ``dynamic`` only the partitions written are replaced."""

@@ -20,9 +20,9 @@ DEFAULT_ORDER = ("DATE_TIME", "LONGITUDE", "LATITUDE", "GEOHASH", "MINIMUM_SPEED
                  "MAXIMUM_SPEED", "AVERAGE_SPEED", "NUMBER_OF_VEHICLES")
 INTEGER_FIELDS = ("MINIMUM_SPEED", "MAXIMUM_SPEED", "AVERAGE_SPEED", "NUMBER_OF_VEHICLES")
 DECIMAL_FIELDS = ("LONGITUDE", "LATITUDE")
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 INGESTED_COLUMNS = ["file_name", "line_no", "date_time", "year", "month", "hour", "latitude",
                     "longitude", "geohash", "minimum_speed", "maximum_speed", "average_speed",
                     "number_of_vehicles", "batch"]

@@ -15,8 +15,10 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadflow.functions.calendar import batch_of_file
+from roadflow.sources.feed import TIMESTAMP_PATTERN
 
 # The eight fields of a monthly file, bound by position.
 RAW_SCHEMA = ("DATE_TIME timestamp_ntz, LONGITUDE float, LATITUDE float, GEOHASH string, "
@@ -64,14 +66,17 @@ def fetch_to_landing(manifest: DataFrame, landing_dir: str, fetch: Callable[[str
 def read_monthly_csv(spark: SparkSession, paths: list[str] | str, header: bool = True) -> DataFrame:
     """Monthly CSV files typed with the eight-field schema, plus SOURCE_FILE.
 
-    Bad fields become null and short rows are padded (permissive parsing).
+    Timestamps may have a ``T`` or a space before the time.  Bad fields become null and short rows are padded (permissive parsing).
     With a header, it is checked against the schema's names, so a file whose
     latitude and longitude are swapped fails instead of loading silently.
     """
-    reader = (spark.read.schema(RAW_SCHEMA).option("header", header)
-              .option("mode", "PERMISSIVE").option("enforceSchema", False)
-              .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss"))
-    df = reader.csv(paths)
+    as_text = StructType([StructField(f.name, StringType() if f.name == "DATE_TIME" else f.dataType)
+                          for f in StructType.fromDDL(RAW_SCHEMA)])
+    reader = (spark.read.schema(as_text).option("header", header)
+              .option("mode", "PERMISSIVE").option("enforceSchema", False))
+    text = F.col("DATE_TIME")
+    df = reader.csv(paths).withColumn("DATE_TIME", F.when(
+        text.rlike(TIMESTAMP_PATTERN), F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz")))
     return df.select("*", F.col("_metadata.file_name").alias("SOURCE_FILE"))
 
 

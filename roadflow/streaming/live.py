@@ -27,23 +27,32 @@ PARSED_SCHEMA = ("msg_id bigint, received_at timestamp_ntz, date_time timestamp_
 QUARANTINE_COLUMNS = ["msg_id", "received_at", "geohash", "payload"]
 _PAYLOAD_FIELDS = ("date_time", "geohash", "latitude", "longitude", "minimum_speed",
                    "maximum_speed", "average_speed", "number_of_vehicles")
-# How long after a message's arrival a redelivered copy may still arrive.
-REDELIVERY_WINDOW = "1 day"
 
 
 def live_stream(spark: SparkSession, folder: str, name: str = "live_readings") -> DataFrame:
-    """The live feed table ``<folder>/<name>.parquet`` read as a stream of files."""
-    return (spark.readStream.schema(LIVE_SCHEMA)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(folder))
+    """The live feed table ``<folder>/<name>.parquet``, a file or a folder of files, as a stream."""
+    reader, table = spark.readStream.schema(LIVE_SCHEMA), f"{folder.rstrip('/')}/{name}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the payload parses as a JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the whole payload is one JSON object.
+
+    The parser stops after the first value, so text behind the object shows
+    only where the payload is put into an array and into another object: no
+    text can continue both.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    inner = F.json_object_keys(F.concat(F.lit('{"p":'), payload, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & alone & inner, F.lit(False))
 
 
 def _integer(text: Column) -> Column:
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def parse_payload(messages: DataFrame) -> DataFrame:
@@ -60,7 +69,7 @@ def parse_payload(messages: DataFrame) -> DataFrame:
     dt_text = F.col("j.date_time")
     return parsed.select(
         "msg_id", "received_at",
-        F.when(dt_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        F.when(dt_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
                F.regexp_replace(dt_text, "T", " ").try_cast("timestamp_ntz")).alias("date_time"),
         F.col("j.geohash").alias("geohash"),
         F.col("j.latitude").try_cast("double").alias("latitude"),
@@ -73,10 +82,12 @@ def malformed(messages: DataFrame) -> DataFrame:
 
 
 def _dedupe(messages: DataFrame) -> DataFrame:
-    """Drop redelivered copies; state is kept for the redelivery window only."""
-    return (messages.withColumn("_arrival", as_instant("received_at"))
-            .withWatermark("_arrival", REDELIVERY_WINDOW)
-            .dropDuplicates(["msg_id", "_arrival"]).drop("_arrival"))
+    """Drop redelivered copies.
+
+    A first copy may be read at any time, so the ids seen stay in the query's
+    state; a cluster keeps them on disk with the RocksDB state store.
+    """
+    return messages.dropDuplicates(["msg_id"])
 
 
 def run_to_end(query) -> None:
@@ -158,9 +169,8 @@ def upsert_stream(updates: DataFrame, table: str, checkpoint: str, keys: list[st
                   combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
     """Run an aggregation in update mode, merging each batch's updated rows into ``table``.
 
-    Update mode emits every group whose value changed, and with a watermark
-    Spark drops the state of groups that can no longer change, so the table
-    holds the final result however the input is split into micro-batches.
+    Update mode emits every group whose value changed, so the table holds the
+    final result however the input is split into micro-batches.
     """
     q = (updates.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
@@ -169,6 +179,24 @@ def upsert_stream(updates: DataFrame, table: str, checkpoint: str, keys: list[st
     run_to_end(q)
 
 
+def accumulate_stream(messages: DataFrame, totals: Callable[[DataFrame], DataFrame], table: str,
+                      checkpoint: str, keys: list[str], schema: str) -> None:
+    """Add the ``totals`` of each micro-batch to the stored ones.
+
+    The sums live in the table, so the query needs no streaming state, and a
+    message counts whenever it is read.
+    """
+    def add(current: DataFrame, batch: DataFrame) -> DataFrame:
+        return current.unionByName(batch).groupBy(*keys).agg(
+            *[F.sum(c).alias(c) for c in current.columns if c not in keys])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(table, keys, schema, add)(totals(batch), batch_id)
+
+    run_to_end(messages.writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(handle).trigger(availableNow=True).start())
+
+
 # --- views ---
 
 def hourly_site_counts(spark: SparkSession, parsed_path: str, root: str) -> DataFrame:
@@ -196,27 +224,24 @@ def late_policy_counts(spark: SparkSession, parsed_path: str, root: str,
                        allowance: str = "2 hours") -> DataFrame:
     """Hourly site counts accepting a message only within ``allowance`` after its hour closes.
 
-    A window's state is dropped once the event-time watermark passes its end
-    plus the allowance; until then each micro-batch updates its row.
+    Whether a message is on time depends on its own arrival alone, so the order
+    in which messages are read doesn't matter and every late one is counted.
     """
     msgs = located(parsed_stream(spark, parsed_path)).withColumn(
         "window_start", hour_start("date_time"))
     on_time = (F.col("received_at")
                <= F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {allowance}"))
-    agg = (msgs.withColumn("on_time", on_time).withColumn("_event", as_instant("date_time"))
-           .withWatermark("_event", allowance)
-           .groupBy("geohash", F.window("_event", "1 hour").alias("w"))
-           .agg(F.count_if("on_time").alias("accepted"),
-                F.count_if(~F.col("on_time")).alias("late"),
-                F.sum(F.when(F.col("on_time"), F.col("number_of_vehicles"))).cast("long")
-                .alias("vehicles"))
-           .select("geohash", as_wall_time(F.col("w.start")).alias("window_start"), "accepted",
-                   "late", "vehicles"))
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("on_time", on_time).groupBy("geohash", "window_start").agg(
+            F.count_if("on_time").alias("accepted"), F.count_if(~F.col("on_time")).alias("late"),
+            F.sum(F.when(F.col("on_time"), F.col("number_of_vehicles"))).cast("long").alias("vehicles"))
+
     schema = ("geohash string, window_start timestamp_ntz, accepted bigint, late bigint, "
               "vehicles bigint")
     table = f"{root}/late_policy_counts"
-    upsert_stream(agg, table, f"{root}/_checkpoints/late_policy_counts",
-                  ["geohash", "window_start"], schema)
+    accumulate_stream(msgs, totals, table, f"{root}/_checkpoints/late_policy_counts",
+                      ["geohash", "window_start"], schema)
     return read_keyed(spark, table, schema)
 
 
@@ -279,8 +304,8 @@ def sensor_sessions(spark: SparkSession, parsed_path: str, root: str,
     table = f"{root}/sensor_sessions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("geohash", F.col("date_time").alias("s"), F.col("date_time").alias("l"),
-                             F.lit(1).cast("long").alias("n"))
+        fresh = (batch.groupBy("geohash", F.col("date_time").alias("s")).agg(F.count("*").alias("n"))
+                 .select("geohash", "s", F.col("s").alias("l"), "n"))
         current = read_keyed(batch.sparkSession, table, schema, before=batch_id)
         if current is None:
             merged = merge_sessions(fresh, gap_hours)
@@ -305,29 +330,29 @@ def sliding_district_volume(spark: SparkSession, parsed_path: str, tagged: DataF
                             root: str) -> DataFrame:
     """Vehicles per district in three-hour windows sliding by one hour.
 
-    The stream joins the stored tagged-site table (static, broadcast: one
-    row per site and district); a two-district site counts in both.
+    The stream joins the stored tagged-site table; a two-district site counts in
+    both.  Messages count in all their windows however late they come.
     """
     msgs = parsed_stream(spark, parsed_path).where(F.col("date_time").isNotNull())
-    joined = msgs.join(F.broadcast(tagged.select("geohash", "district")), "geohash", "inner")
-    agg = (joined.withColumn("_event", as_instant("date_time")).withWatermark("_event", "1 day")
-           .groupBy("district", F.window("_event", "3 hours", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("messages"),
-                F.sum("number_of_vehicles").cast("long").alias("vehicles"))
-           .select("district", as_wall_time(F.col("w.start")).alias("window_start"), "messages",
-                   "vehicles"))
+    joined = msgs.join(tagged.select("geohash", "district"), "geohash", "inner")
+
+    def totals(batch: DataFrame) -> DataFrame:
+        window = F.window(as_instant("date_time"), "3 hours", "1 hour")
+        return (batch.groupBy("district", window.alias("w"))
+                .agg(F.count("*").alias("messages"), F.sum("number_of_vehicles").cast("long").alias("vehicles"))
+                .select("district", as_wall_time(F.col("w.start")).alias("window_start"), "messages", "vehicles"))
+
     schema = "district string, window_start timestamp_ntz, messages bigint, vehicles bigint"
     table = f"{root}/sliding_district_volume"
-    upsert_stream(agg, table, f"{root}/_checkpoints/sliding_district_volume",
-                  ["district", "window_start"], schema)
+    accumulate_stream(joined, totals, table, f"{root}/_checkpoints/sliding_district_volume",
+                      ["district", "window_start"], schema)
     return read_keyed(spark, table, schema)
 
 
 def fault_alerts(spark: SparkSession, parsed_path: str, faults: DataFrame, root: str) -> DataFrame:
     """Live messages from sites with a fault report covering the message's hour.
 
-    A stream-static join keyed on the site with a time-range condition; the
-    report table is small and broadcast.
+    A stream-static join keyed on the site with a time-range condition.
     """
     reports = faults.select(
         F.col("geohash").alias("_fg"), "report_id", "fault_from", "fault_to",
@@ -336,7 +361,7 @@ def fault_alerts(spark: SparkSession, parsed_path: str, faults: DataFrame, root:
     msgs = located(parsed_stream(spark, parsed_path))
     cond = ((F.col("geohash") == F.col("_fg")) & (F.col("fault_from") <= F.col("date_time"))
             & (F.col("fault_to").isNull() | (F.col("fault_to") > F.col("date_time"))))
-    alerts = msgs.join(F.broadcast(reports), cond, "inner").select(
+    alerts = msgs.join(reports, cond, "inner").select(
         "msg_id", "geohash", "date_time", "report_id", "fault_code")
     out = f"{root}/fault_alerts"
     q = (alerts.writeStream.format("parquet").outputMode("append")

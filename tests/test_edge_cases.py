@@ -6,6 +6,7 @@ import datetime as dt
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.operators import faults, reports, sites, timeseries
 from roadflow.operators.staging import stage_readings
@@ -210,3 +211,48 @@ def test_merging_newer_answers_equals_a_full_rebuild(spark, odd_dir):
     got_rows = sorted(merged.collect(), key=key)
     want_rows = sorted(want.collect(), key=key)
     assert [tuple(r) for r in got_rows] == [tuple(r) for r in want_rows]
+
+
+def test_text_behind_a_json_object_is_malformed(spark):
+    from roadflow.streaming.live import is_json_object
+
+    texts = {'{"a":1}': True, ' {"a":[1,{"b":2}]} ': True, '{"a":1} junk': False, '{"a":1}}': False,
+             '{"a":1}]': False, '{"a":1}, {"b":2}': False, '[{"a":1}]': False, '"a"': False, "": False}
+    rows = spark.createDataFrame([(t,) for t in texts], "payload string")
+    got = {r.payload: r.ok for r in rows.select("payload", is_json_object(F.col("payload")).alias("ok")).collect()}
+    assert got == texts
+
+
+def test_csv_timestamps_with_t_or_space(spark, scratch):
+    from roadflow.sources.landing import read_monthly_csv
+
+    head = "DATE_TIME,LONGITUDE,LATITUDE,GEOHASH,MINIMUM_SPEED,MAXIMUM_SPEED,AVERAGE_SPEED,NUMBER_OF_VEHICLES\n"
+    path = f"{scratch}/traffic_density_202001.csv"
+    with open(path, "w") as f:
+        f.write(head + "2020-01-01T00:00:00,29,41,sxk9ab,1,2,3,4\n2020-01-01 01:00:00,29,41,sxk9ab,1,2,3,4\n")
+    assert sorted(r.DATE_TIME.hour for r in read_monthly_csv(spark, path).collect()) == [0, 1]
+
+
+def test_reissue_without_rows_empties_its_month(spark, tiny_dir):
+    from roadflow.operators.staging import stage_readings
+    from roadflow.plans.ingest import reload_reissued
+    from roadflow.plans.staging import store_staged
+    from roadflow.sinks.store import new_run_dir
+    from roadflow.sources import tables
+
+    path = f"{new_run_dir(spark, 'empty-reissue')}/staged"
+    store_staged(stage_readings(tables.readings(spark, tiny_dir)), path)
+    header = ("DATE_TIME,LONGITUDE,LATITUDE,GEOHASH,MINIMUM_SPEED,MAXIMUM_SPEED,AVERAGE_SPEED,"
+              "NUMBER_OF_VEHICLES")
+    feed = spark.createDataFrame([("traffic_density_202103_reissue_001.csv", 1, header)],
+                                 "file_name string, line_no long, line string")
+    for _ in range(2):
+        batches = {r.batch for r in reload_reissued(spark, path, feed).select("batch").distinct().collect()}
+        assert 202103 not in batches and 202102 in batches
+
+
+def test_key_with_trailing_newline_is_not_canonical(spark):
+    from roadflow.functions.geohash import CANONICAL_PATTERN
+
+    rows = spark.createDataFrame([("sxk9bc",), ("sxk9bc\n",)], "k string")
+    assert [r[0] for r in rows.select(F.col("k").rlike(CANONICAL_PATTERN)).collect()] == [True, False]

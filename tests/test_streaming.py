@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from roadflow.plans import jobs
 from roadflow.sinks.store import new_run_dir
 from roadflow.streaming import live
@@ -30,3 +32,22 @@ def test_one_row_per_message_id(spark, odd_dir):
     bad = jobs.live_malformed_messages(spark, odd_dir)
     assert bad.count() == bad.select("msg_id").distinct().count()
     assert parsed.join(bad, "msg_id").count() == 0
+
+
+def test_feed_in_several_files_and_batches_equals_one_pass(spark, tiny_dir, scratch):
+    """Files read in reverse order hold late, early and out-of-order messages."""
+    from roadflow.sources import tables
+    from roadflow.streaming import live
+
+    feed = tables.live_readings(spark, tiny_dir)
+    folder, root = f"{scratch}/data", f"{scratch}/run"
+    days = sorted(r.d for r in feed.selectExpr("to_date(received_at) AS d").distinct().collect())
+    for part in (days[1::2], days[::2]):
+        chosen = feed.where(F.to_date("received_at").isin(part))
+        chosen.coalesce(1).write.mode("append").parquet(f"{folder}/live_readings.parquet")
+        parsed, _ = live.parse_live_feed(spark, folder, root)
+        counts = live.late_policy_counts(spark, parsed, root)
+    whole, _ = live.parse_live_feed(spark, tiny_dir, f"{scratch}/whole")
+    want = live.late_policy_counts(spark, whole, f"{scratch}/whole")
+    assert live.read_parsed(spark, parsed).count() == live.read_parsed(spark, whole).count() > 0
+    assert sorted(map(str, counts.collect())) == sorted(map(str, want.collect()))
