@@ -3,15 +3,14 @@
 A byte-level BPE file never joins a word with the single space that follows
 it, so a text can be cut before such spaces and the ids of each piece kept.
 Where white space comes in longer runs the text stays in one piece.  New pieces
-are cut once more where a letter meets a punctuation mark or a line begins,
-which the tokenizer's own rules never join either.
+are encoded many at once, as one line of words: only the first token of each
+starts with a space, which tells where its ids begin.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,9 +24,10 @@ from roadflow.llm.words import WordCache
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 TEXTS_AT_ONCE = 200
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
+WORDS_PER_LINE = 2000
 LONG_SPACE = re.compile(r"\s\s")
-INNER_CUT = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?|#$%&*\n])|(?<=\n)(?=\S)")
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -37,18 +37,29 @@ class TokenEncoder:
     def __init__(self, tokenizer_path: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.encode_special_tokens = True
-        self._parts = WordCache(self._encode, CACHED_WORDS)
-        self._at_start = WordCache(self._joined)
-        self._after_space = WordCache(lambda words: self._joined([" " + w for w in words]), CACHED_WORDS)
-
-    def _joined(self, pieces: list[str]) -> list[bytes]:
-        cut = [(p,) if p[1:].isalpha() else INNER_CUT.split(p) for p in pieces]
-        self._parts.add(set().union(*cut))
-        return [b"".join(map(self._parts.__getitem__, parts)) for parts in cut]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        tokens = self._tokenizer.get_vocab()
+        self._starts_with_space = np.zeros(max(tokens.values()) + 1, bool)
+        self._starts_with_space[[i for token, i in tokens.items() if token.startswith(SPACE)]] = True
+        self._after_space = WordCache(self._encode_words, CACHED_WORDS)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_words(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of each piece after a space."""
+        for at in range(0, len(pieces), WORDS_PER_LINE):
+            line = pieces[at:at + WORDS_PER_LINE]
+            whole = ["" if " " in piece else piece for piece in line]
+            ids = self._encode("".join(" " + piece for piece in whole if piece))
+            ends = iter([*np.flatnonzero(self._starts_with_space[ids])[1:].tolist(), len(ids)])
+            start = 0
+            for piece, plain in zip(line, whole):
+                if plain:
+                    end = next(ends)
+                    yield ids[start:end].tobytes()
+                    start = end
+                else:
+                    yield self._encode(" " + piece).tobytes()
 
     def ids(self, batch: pa.RecordBatch, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
         """Each ``doc_id`` of a batch with the ids of its ``text``, then ``end_id``.
@@ -59,11 +70,10 @@ class TokenEncoder:
         for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
             part = batch.slice(at, TEXTS_AT_ONCE)
             cut = [_pieces(text or "") for text in part.column("text").to_pylist()]
-            self._at_start.add({first for first, _ in cut})
             self._after_space.add(set().union(*(rest for _, rest in cut)))
             for doc_id, (first, rest) in zip(part.column("doc_id").to_pylist(), cut):
                 yield doc_id, np.frombuffer(b"".join(
-                    (self._at_start[first], *map(self._after_space.__getitem__, rest), end)), "<u4")
+                    (self._encode(first).tobytes(), *map(self._after_space.__getitem__, rest), end)), "<u4")
 
 
 @lru_cache(maxsize=2)
