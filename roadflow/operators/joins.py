@@ -67,13 +67,14 @@ def substring_join(texts: DataFrame, patterns: DataFrame, text_col: str, pattern
     matched exactly by blocking: a pattern can only occur in a text that holds
     its first ``gram`` characters, so texts are exploded into their distinct
     short substrings, equi-joined on the pattern's prefix, and then verified.
+    An empty pattern occurs in every text; a null one in none.
     """
     n = patterns.count() if patterns_rows is None else patterns_rows
     cond = F.col(text_col).contains(F.col(pattern_col))
     if n <= max_broadcast_rows:
         return texts.join(F.broadcast(patterns), cond, "inner")
     grams = F.expr(
-        f"explode(array_distinct(flatten(transform(sequence(1, greatest(length(`{text_col}`), 1)), "
+        f"explode(array_union(array(''), flatten(transform(sequence(1, greatest(length(`{text_col}`), 1)), "
         f"p -> transform(sequence(1, {gram}), l -> substring(`{text_col}`, p, l))))))")
     blocked_texts = texts.withColumn("_gram", grams)
     keyed_patterns = patterns.withColumn("_gram", F.substring(F.col(pattern_col), 1, gram))

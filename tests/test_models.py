@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from roadflow.operators import models
 from roadflow.plans import jobs
 from roadflow.sources import tables
 
@@ -36,7 +37,16 @@ def test_profile_clusters_are_a_fixed_point(spark, request, folder):
         assert d[got[g]] <= min(d.values()) + 1e-9
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_equal_profiles_still_fill_eight_clusters(spark):
+    flat, rising = [1.0] * 24, [float(h) for h in range(24)]
+    pivot = spark.createDataFrame([(f"site{i}", *(flat if i < 5 else rising)) for i in range(9)],
+                                  ["geohash", *models.HOURS])
+    got = models.site_profile_clusters(pivot).collect()
+    assert {r.cluster for r in got} == set(range(8))
+    assert len(got) == 9 and all(r.distance < 1e-9 for r in got)
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir", "large_dir"])
 def test_forecast_beats_last_month_mean(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     fc = jobs.vehicle_forecast(spark, data_dir)
@@ -56,8 +66,9 @@ def test_forecast_beats_last_month_mean(spark, request, folder):
         assert ours <= base
 
 
-def test_fault_detector_ranks_faulty_hours_first(spark, tiny_dir):
-    scored = jobs.fault_detector(spark, tiny_dir)
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_fault_detector_ranks_faulty_hours_first(spark, request, folder):
+    scored = jobs.fault_detector(spark, request.getfixturevalue(folder)).cache()
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert scored.where(F.year("date_time") != 2022).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y").evaluate(

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from roadflow.operators import reports
 from roadflow.operators.enrich import enrich
 from roadflow.operators.joins import join_small_side, substring_join
 from roadflow.operators.sites import located_sites, site_addresses, site_centroids
 from roadflow.operators.staging import stage_readings
 from roadflow.plans import jobs
 from roadflow.plans.enrichment import enrichment_of
+from roadflow.plans.quality import quarantine, store_classified
 from roadflow.sources import tables
 from tests.support import assert_same_rows, spark_rows
 
@@ -20,7 +24,7 @@ def _plan(df) -> str:
 
 
 def test_report_plan_broadcasts_prunes_and_stays_in_the_jvm(spark, tiny_dir):
-    plan = _plan(jobs.report_district_monthly(spark, tiny_dir))
+    plan = _plan(reports.report_district_monthly(jobs.enriched_of(spark, tiny_dir, "plan_test")))
     assert "BroadcastHashJoin" in plan
     assert "EvalPython" not in plan
     assert "LATITUDE" not in plan and "SOURCE_FILE" not in plan
@@ -68,3 +72,16 @@ def test_month_filter_prunes_published_partitions(spark, tiny_dir):
     plan = _plan(df)
     assert "PartitionFilters" in plan and "year" in plan
     assert df.count() == e.enriched.where("year = 2021 AND month = 6").count()
+
+
+def test_an_empty_pattern_occurs_in_every_text_by_both_ways(spark):
+    texts = spark.createDataFrame([("abcdef",), ("",), (None,)], "text string")
+    patterns = spark.createDataFrame([("",), ("cde",), (None,)], "pattern string")
+    for limit in (0, 10):
+        got = substring_join(texts, patterns, "text", "pattern", max_broadcast_rows=limit).collect()
+        assert sorted(map(tuple, got)) == [("", ""), ("abcdef", ""), ("abcdef", "cde")]
+
+
+def test_quarantined_rows_are_read_from_their_own_folders(spark, tiny_dir, scratch):
+    stored = store_classified(tables.readings(spark, tiny_dir), f"{scratch}/classified")
+    assert re.search(r"PartitionFilters: \[[^\]]*outcome", _plan(quarantine(stored)))
