@@ -39,7 +39,8 @@ RULES = BASE_RULES + (
     SecretRule("github", "gh[opsur]_[A-Za-z0-9]{36,}"),
     SecretRule("google", "AIza[A-Za-z0-9_-]{35}"),
     SecretRule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                              r"(?:[A-Za-z0-9+/=:,.\s-]*?-----END [A-Z ]*PRIVATE KEY-----)?"),
 )
 
 

@@ -52,6 +52,14 @@ def test_secrets_match_the_expressions(spark):
     assert secrets.find_secrets(documents(spark, [])).count() == 0
 
 
+def test_private_keys_go_whole(spark):
+    key = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\nMIIE+/ab\nQQ==\n-----END RSA PRIVATE KEY-----"
+    texts = [f"before {key} after", f"{key}\n{key}", "-----BEGIN PRIVATE KEY----- isn't followed by one"]
+    clean = secrets.redact(secrets.find_secrets(documents(spark, texts))).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == ["before [SECRET] after", "[SECRET]\n[SECRET]",
+                                       "[SECRET] isn't followed by one"]
+
+
 def test_trigram_queries():
     query = {r.kind: secrets.trigram_query(r.pattern) for r in secrets.RULES}
     assert query["hex"] == frozenset()
