@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadflow.functions.geo import EARTH_RADIUS_KM, haversine_km
+from roadflow.operators.joins import join_small_side
 from roadflow.sinks.store import materialize
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
@@ -139,6 +140,6 @@ def site_corridors(centroids: DataFrame, store_dir: str, within_km: float = 1.0)
     """Corridors: connected components of sites within ``within_km`` of each other."""
     sites = located_centroids(centroids).select(F.col("geohash").alias("node"))
     labels = connected_components(sites, close_pairs(centroids, within_km), store_dir)
-    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    return labels.select(F.col("node").alias("geohash"), F.col("label").alias("corridor"),
-                         size.alias("size"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return join_small_side(labels, sizes, "label").select(
+        F.col("node").alias("geohash"), F.col("label").alias("corridor"), "size")
