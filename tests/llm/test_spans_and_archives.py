@@ -78,6 +78,21 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert sorted((r.doc_id, r.license, r.notice) for r in got) == wanted
 
 
+def test_a_notice_is_not_taken_for_that_of_a_related_licence(spark):
+    header = ("under the terms of the GNU General Public License as published by the Free Software Foundation, "
+              "either version {} of the License, or (at your option) any later version.")
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {header.format(2): {"GPL-2.0"}, header.format(3): {"GPL-3.0"}, header.format(4): set(),
+             "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+             creative.format(""): {"CC-BY-4.0"}, creative.format("-NonCommercial"): {"CC-BY-NC-4.0"},
+             creative.format("-ShareAlike"): {"CC-BY-SA-4.0"}, creative.format("-NoDerivatives"): {"CC-BY-ND-4.0"},
+             creative.format("-NonCommercial-ShareAlike"): {"CC-BY-NC-SA-4.0"}}
+    found = defaultdict(set)
+    for row in licenses.find_licenses(documents(spark, list(texts))).collect():
+        found[row.doc_id].add(row.license)
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_archive_round_trip(spark):
     page = ["<p>a</p>", None, "", "<p>é</p>", "<p>a</p>", "", "<p>a</p>", "x" * 100_000]
     rows = [(i, None if i % 3 else f"http://a.example/{i}", page[i % len(page)]) for i in range(3000)]
