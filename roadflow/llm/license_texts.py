@@ -1,6 +1,14 @@
 """Notices by which texts state their licence, as (licence, notice)."""
 
+IDENTIFIERS = (
+    "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0",
+    "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0",
+)
+
 NOTICES = (
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("All rights reserved", "All rights reserved"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. "
                    "You may obtain a copy of the License at"),
@@ -23,14 +31,22 @@ NOTICES = (
                        "International License"),
     ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
                        "International License"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software "
                 "Foundation, either version 2 of the License, or (at your option) any later version"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software "
                 "Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation; either version 2.1 of the License, or (at your option) any later version"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License, or (at your option) any later version"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    *((name, f"SPDX-License-Identifier: {name}") for name in IDENTIFIERS),
 )

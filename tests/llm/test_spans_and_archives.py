@@ -93,6 +93,15 @@ def test_a_notice_is_not_taken_for_that_of_a_related_licence(spark):
     assert [found[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_each_usual_licence_line_is_found(spark):
+    lines = {"All rights reserved.": "All rights reserved", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+             "Released under the MIT License.": "MIT", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+             "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1"}
+    rows = licenses.find_licenses(documents(spark, [f"{prose(i, 90)}\n{x}" for i, x in enumerate(lines)])).collect()
+    assert [r.license for r in sorted(rows)] == list(lines.values())
+
+
 def test_archive_round_trip(spark):
     page = ["<p>a</p>", None, "", "<p>é</p>", "<p>a</p>", "", "<p>a</p>", "x" * 100_000]
     rows = [(i, None if i % 3 else f"http://a.example/{i}", page[i % len(page)]) for i in range(3000)]
