@@ -89,6 +89,6 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents in the order of the mix, small sources up to twice."""
+    """The documents and their positions in the mix, small sources up to twice."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "source", "pass_no", "block_rank")
+    return mixed.select("doc_id", "source", "pass_no", "block_rank", "position")

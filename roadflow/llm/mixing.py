@@ -5,6 +5,8 @@ equal) and 1 (shares as they are).  Bisection finds the flattest mix that
 repeats no source more often than allowed, or the one with a wanted entropy.
 Each pass over a source visits its blocks in a new random order and stops at
 the source's token budget, so a part of a pass is a random part of the source.
+All passes over a source together are spread evenly over the whole mix, so every
+stretch of it has the target weights.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 BLOCKS = 1024
 BROADCAST_BLOCKS = 200_000
-USES = "name string, block int, uses array<struct<pass_no: int, block_rank: int>>"
+USES = "name string, block int, uses array<struct<pass_no: int, block_rank: int, start: double, width: double>>"
 
 
 def word_count(text: Column) -> Column:
@@ -65,10 +67,12 @@ def find_exponent(tokens: dict[str, int], max_repetition: float | None = None,
 
 def mix_sources(documents: DataFrame, max_repetition: float = 2.0,
                 target_entropy: float | None = None, seed: int = 0) -> DataFrame:
-    """The rows of the mix, with ``pass_no`` and ``block_rank``, their place in the order.
+    """The rows of the mix, with their ``position`` in it, from 0 to 1.
+
+    ``pass_no`` and ``block_rank`` tell which pass over the source a row belongs to, and where in it.
 
     The largest source is used once and smaller ones up to ``max_repetition``
-    times, so no row is lost; sort by ``pass_no`` and ``block_rank`` to read the mix.
+    times, so no row is lost; sort by ``position`` to read the mix.
     A null source is a source of its own.  Null and empty texts count as one
     token.  Repeated rows are rows like any other.  The added columns replace
     columns of the same name.  Only one number per source reaches the driver.
@@ -88,22 +92,28 @@ def mix_sources(documents: DataFrame, max_repetition: float = 2.0,
             [(k, i, min(1.0, n - i) * tokens[k]) for k, n in sorted(passes.items())
              for i in range(math.ceil(n - 1e-9))], "name string, pass_no int, budget double")
         order = Window.partitionBy("name", "pass_no").orderBy("shuffled", "block")
+        source = Window.partitionBy("name")
+        so_far = source.orderBy("pass_no", "block_rank").rowsBetween(Window.unboundedPreceding, 0)
         placed = (blocks.join(F.broadcast(budgets), "name")
                   .withColumn("shuffled", F.xxhash64("block", "pass_no", F.lit(seed)))
                   .withColumn("before", F.sum("tokens").over(order) - F.col("tokens"))
                   .withColumn("block_rank", F.row_number().over(order))
                   .where(F.col("before") + F.col("tokens") / 2 <= F.col("budget"))
+                  .withColumn("width", F.col("tokens") / F.sum("tokens").over(source))
+                  .withColumn("start", (F.sum("tokens").over(so_far) - F.col("tokens")) / F.sum("tokens").over(source))
                   .groupBy("name", "block")
-                  .agg(F.sort_array(F.collect_list(F.struct("pass_no", "block_rank"))).alias("uses"))
+                  .agg(F.sort_array(F.collect_list(F.struct("pass_no", "block_rank", "start", "width"))).alias("uses"))
                   .toArrow())
     finally:
         blocks.unpersist()
     uses = spark.createDataFrame(placed.to_pylist(), USES)
     if placed.num_rows <= BROADCAST_BLOCKS:
         uses = F.broadcast(uses)
-    kept = [c for c in documents.columns if c not in ("pass_no", "block_rank")]
+    kept = [c for c in documents.columns if c not in ("pass_no", "block_rank", "position")]
+    within = F.pmod(F.xxhash64("doc_id", "_use.pass_no", F.lit(seed + 1)), F.lit(1 << 30)) / (1 << 30)
     return (documents.select(*kept, name.alias("_name"), block.alias("_block"))
             .join(uses.select(F.col("name").alias("_name"), F.col("block").alias("_block"), "uses"),
                   ["_name", "_block"])
             .select(*kept, F.explode("uses").alias("_use"))
-            .select(*kept, "_use.pass_no", "_use.block_rank"))
+            .select(*kept, "_use.pass_no", "_use.block_rank",
+                    (F.col("_use.start") + F.col("_use.width") * within).alias("position")))

@@ -158,4 +158,8 @@ def test_mix_keeps_all_rows_and_meets_the_weights(spark):
     uses = Counter(r.doc_id for r in mixed)
     assert len(uses) == 9002 and all(uses[i] == 1 for i in range(6000))
     assert abs(sum(uses[i] for i in uses if i >= 10000) / 3002 - 1.5) < 0.05
+    share = sum(r.source == "big" for r in mixed) / len(mixed)
+    for part in range(5):  # every stretch of the mix has the weights of the whole
+        stretch = [r.source == "big" for r in mixed if part <= 5 * r.position < part + 1]
+        assert abs(sum(stretch) / len(stretch) - share) < 0.03
     assert mixing.mix_sources(documents(spark, [])).count() == 0
