@@ -11,18 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import licenses, mixing, near_duplicates, nearest, packing, secrets, token_records, warc
+from roadflow.llm import (
+    licenses, mixing, near_duplicates, nearest, packing, secrets, token_alignment, token_counts, token_records, warc,
+)
 from roadflow.llm.quality import fit_quality_model, score_quality
 from roadflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from roadflow.sinks.store import new_run_dir
 from roadflow.sources.tables import read_table
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE, OTHER_TOKENIZER_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 RECORD_END, PACKING_END = 2, 1
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +94,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents and their positions in the mix, small sources up to twice."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "source", "pass_no", "block_rank", "position")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each other in every document."""
+    return token_alignment.align_tokens(
+        read_table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path(name=OTHER_TOKENIZER_FILE))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path())

@@ -69,7 +69,7 @@ class TokenEncoder:
         end = end_id.to_bytes(4, "little")
         for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
             part = batch.slice(at, TEXTS_AT_ONCE)
-            cut = [_pieces(text or "") for text in part.column("text").to_pylist()]
+            cut = [pieces(text or "") for text in part.column("text").to_pylist()]
             self._after_space.add(set().union(*(rest for _, rest in cut)))
             for doc_id, (first, rest) in zip(part.column("doc_id").to_pylist(), cut):
                 yield doc_id, np.frombuffer(b"".join(
@@ -82,7 +82,7 @@ def token_encoder(tokenizer_path: str) -> TokenEncoder:
     return TokenEncoder(tokenizer_path)
 
 
-def _pieces(text: str) -> tuple[str, list[str]]:
+def pieces(text: str) -> tuple[str, list[str]]:
     """The text up to the first cut, and the pieces that follow a single space."""
     plain = text == text.strip() and not LONG_SPACE.search(text)
     first, *rest = text.split(" ") if plain else SINGLE_SPACE.split(text)
