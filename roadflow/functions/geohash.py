@@ -22,6 +22,11 @@ def is_canonical(key: Column) -> Column:
     return key.rlike(CANONICAL_PATTERN)
 
 
+def site_key(key: Column | str) -> Column:
+    """A site key without surrounding white space, in lower case; null stays null."""
+    return F.lower(F.regexp_replace(key, r"^\s+|\s+$", ""))
+
+
 def _axis_bits(code: Column, positions: tuple[int, ...]) -> Column:
     """The bits of a 5-bit character code at the given positions (0 = most significant)."""
     out = F.lit(0)

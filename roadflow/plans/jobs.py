@@ -7,6 +7,8 @@ them below the cluster's shared folder and return what was stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +16,29 @@ from roadflow.functions.calendar import epoch_seconds, from_epoch_seconds
 from roadflow.operators import analytics as A
 from roadflow.operators import approx as AP
 from roadflow.operators import faults as FL
+from roadflow.operators import gazetteer as G
 from roadflow.operators import models as M
 from roadflow.operators import quality as Q
+from roadflow.operators import reissues as RI
 from roadflow.operators import reports as R
 from roadflow.operators import sites as S
 from roadflow.operators import spatial as SP
 from roadflow.operators import timeseries as TS
+from roadflow.operators import traffic as TR
 from roadflow.operators.staging import stage_readings
 from roadflow.plans import ingest as IN
 from roadflow.plans import quality as QP
 from roadflow.plans.enrichment import build_enrichment, enrichment_of, enriched_of
+from roadflow.plans.named_tables import publish_named_tables as publish_in_catalog
 from roadflow.plans.reporting import REPORT_TABLES, counts_frame, publish
 from roadflow.plans.staging import (
-    month_manifest, monthly_file_manifest as manifest_counts, read_staged, source_file_uris as file_uris,
+    append_staged, month_manifest, monthly_file_manifest as manifest_counts, read_staged, source_file_uris as file_uris,
     store_staged,
 )
-from roadflow.sinks.store import materialize, new_run_dir, table_dir
+from roadflow.sinks.store import materialize, new_run_dir, table_dir, write_counted, write_parquet
 from roadflow.sources import feed as FD
 from roadflow.sources import tables as T
+from roadflow.streaming import completion as CL
 from roadflow.streaming import live as LV
 
 
@@ -81,21 +88,30 @@ def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(merged, table_dir(spark, "address_history"))
 
 
+def locate_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An address for every site cell, stored for enrichments that shall lose no located site."""
+    found = G.locate_all_sites(T.readings(spark, data_dir), S.site_addresses(T.geocodes(spark, data_dir)),
+                               new_run_dir(spark, "locate_all_sites"))
+    return materialize(found, table_dir(spark, "located_sites"))
+
+
 # --- enrichment and reports ---
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched readings, written (replacing earlier output) and read back.
 
     Row counts of the readings, sites, tagged sites and enriched rows are
-    stored beside them, showing what the two joins lose or duplicate.
+    stored beside them, showing what the two joins lose or duplicate.  They
+    are taken from the site table and while writing, so nothing is read again.
     """
     e = enrichment_of(spark, data_dir, "enrich_readings")
-    enriched = materialize(e.enriched, table_dir(spark, "enriched"))
-    counts = {"readings": T.readings(spark, data_dir).count(), "sites": e.centroids.count(),
-              "tagged_sites": e.tagged_rows, "enriched": enriched.count()}
+    path = table_dir(spark, "enriched")
+    written = write_counted(e.enriched, lambda df: write_parquet(df, path))
+    sites, readings = e.centroids.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_readings"), F.lit(0))).first()
+    counts = {"readings": readings, "sites": sites, "tagged_sites": e.tagged_rows, "enriched": written}
     counts_frame(spark, counts, "stage", "n_rows", list(counts)).write.mode("overwrite").parquet(
         f"{e.store_dir}/stage_counts")
-    return enriched
+    return spark.read.parquet(path).select(*e.enriched.columns)
 
 
 def report_site_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,12 +177,26 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts_frame(spark, counts, "table_name", "row_count", REPORT_TABLES)
 
 
+def publish_named_tables(spark: SparkSession, data_dir: str, dataset: str = "dataset",
+                         names: dict[str, str] | None = None, file_format: str = "parquet") -> DataFrame:
+    """Publish the same five tables in the catalog, under chosen names and in a chosen format."""
+    e = enrichment_of(spark, data_dir, "publish_named_tables")
+    return publish_in_catalog(e, table_dir(spark, f"catalog/{dataset}"), dataset, names, file_format)
+
+
+def travel_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer trips take than in free flow, per district and month."""
+    e = enrichment_of(spark, data_dir, "travel_time_index")
+    free_flow = materialize(TR.free_flow_speeds(T.readings(spark, data_dir)), f"{e.store_dir}/free_flow")
+    return TR.travel_time_index(e.enriched, free_flow)
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at every stage, showing what the two joins lose or duplicate."""
     e = enrichment_of(spark, data_dir, "stage_row_counts")
     published = publish(e, f"{e.store_dir}/published")
     counts = {
-        "readings": T.readings(spark, data_dir).count(),
+        "readings": e.centroids.agg(F.coalesce(F.sum("n_readings"), F.lit(0))).first()[0],
         "sites": e.centroids.count(),
         "tagged_sites": e.tagged_rows,
         "enriched": published["reports_full"],
@@ -269,6 +299,34 @@ def reload_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.reload_reissued(spark, path, T.feed_lines(spark, data_dir))
 
 
+def append_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged months with the re-issued rows added beside the rows they re-issue."""
+    root = new_run_dir(spark, "append_reissued_months")
+    store_staged(stage_readings(T.readings(spark, data_dir)), f"{root}/staged")
+    parsed, _ = IN.parse_feed(T.feed_lines(spark, data_dir), root)
+    append_staged(parsed, f"{root}/staged")
+    return read_staged(spark, f"{root}/staged")
+
+
+def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-issued month adds, removes and changes, before it replaces the loaded one."""
+    root = new_run_dir(spark, "reissue_diff")
+    feed = T.feed_lines(spark, data_dir)
+    parsed, _ = IN.parse_feed(feed, root)
+    batches = materialize(IN.reissued_batches(feed), f"{root}/batches")
+    return RI.reissue_diff(stage_readings(T.readings(spark, data_dir)), parsed, batches)
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District-month figures that change once re-issued months replace the loaded ones."""
+    old = enrichment_of(spark, data_dir, "report_revisions")
+    root = new_run_dir(spark, "report_revisions")
+    merged = materialize(IN.merge_reissued(stage_readings(T.readings(spark, data_dir)), T.feed_lines(spark, data_dir)),
+                         f"{root}/merged")
+    new = build_enrichment(merged, T.geocodes(spark, data_dir), T.districts(spark, data_dir), root)
+    return RI.report_revisions(old.enriched, new.enriched)
+
+
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, merge re-issued months, enrich and publish; return published row counts."""
     root = new_run_dir(spark, "refresh_all")
@@ -378,6 +436,17 @@ def fault_free_district_monthly(spark: SparkSession, data_dir: str) -> DataFrame
                                                        *R.averages())
 
 
+def site_downtime_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours without readings per site and month, explained by fault reports or not."""
+    return TR.site_downtime_by_month(T.readings(spark, data_dir), T.fault_reports(spark, data_dir),
+                                     new_run_dir(spark, "site_downtime_by_month"))
+
+
+def annual_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily traffic per site and year, corrected for missing hours."""
+    return TR.annual_daily_traffic(T.readings(spark, data_dir))
+
+
 # --- live feed ---
 
 def _parsed_live(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
@@ -429,6 +498,23 @@ def live_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return LV.fault_alerts(spark, parsed, T.fault_reports(spark, data_dir), root)
 
 
+def live_congestion_alerts(spark: SparkSession, data_dir: str,
+                           before: dt.datetime = dt.datetime(2022, 12, 1)) -> DataFrame:
+    """Live messages at less than half the speed that was usual before the live feed began."""
+    root, parsed, _ = _parsed_live(spark, data_dir, "live_congestion_alerts")
+    usual = materialize(LV.usual_speeds(T.readings(spark, data_dir), before), f"{root}/usual_speeds")
+    return LV.congestion_alerts(spark, parsed, usual, root)
+
+
+def complete_with_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged readings and, for site-hours that no file holds, the live messages."""
+    root, parsed, _ = _parsed_live(spark, data_dir, "complete_with_live")
+    store_staged(stage_readings(T.readings(spark, data_dir)), f"{root}/staged")
+    CL.store_file_hours(read_staged(spark, f"{root}/staged"), f"{root}/file_hours")
+    CL.add_missing_hours(spark, parsed, f"{root}/file_hours", root)
+    return CL.read_completed(spark, f"{root}/staged", root)
+
+
 def live_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     _, parsed, _ = _parsed_live(spark, data_dir, "live_arrival_delays")
     return LV.arrival_delays(LV.read_parsed(spark, parsed))

@@ -29,6 +29,17 @@ def store_staged(staged: DataFrame, path: str) -> None:
      .partitionBy("batch").parquet(path))
 
 
+def append_staged(staged: DataFrame, path: str) -> None:
+    """Add rows to the store; everything already there stays as it is.
+
+    New files go beside the old ones and become visible when the whole write
+    commits, so retried tasks and a failed write add nothing.  Appending the
+    same rows again adds them once more.
+    """
+    (staged.select(*STAGED_COLUMNS, "batch").hint("rebalance", "batch")
+     .write.mode("append").partitionBy("batch").parquet(path))
+
+
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """The stored staged rows with ``batch`` read back from the partition folders."""
     return (spark.read.schema(STAGED_SCHEMA).option("basePath", path).parquet(path)

@@ -9,8 +9,10 @@ job that is retried after an executor loss leaves the same result.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,6 +49,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return how many rows it wrote, counted as they pass by."""
+    passed = Observation()
+    write(df.observe(passed, F.count(F.lit(1)).alias("n_rows")))
+    return passed.get.get("n_rows", 0)
+
+
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return the stored table, cutting the lineage."""
     write_parquet(df, path, partition_by)

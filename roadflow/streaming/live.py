@@ -9,13 +9,15 @@ keeps a checkpoint, so a stopped query resumes where it left off.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadflow.functions.calendar import as_instant, as_wall_time, hour_start
+from roadflow.functions.calendar import as_instant, as_wall_time, hour_start, wall_time
+from roadflow.operators.joins import join_small_side
 from roadflow.operators.timeseries import value_at_rank
 
 LIVE_SCHEMA = "msg_id bigint, received_at timestamp_ntz, geohash string, payload string"
@@ -128,19 +130,34 @@ def located(messages: DataFrame) -> DataFrame:
 
 # --- keyed tables upserted per micro-batch ---
 
-def read_keyed(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
-    """The latest version of a keyed table (versions below ``before`` only), or None."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def stored_versions(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """The numbers of the micro-batches (below ``before`` only) that wrote a folder of ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return None
+        return []
     versions = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hpath)
                 if s.getPath().getName().startswith("version=")]
-    versions = [v for v in versions if before is None or v < before]
+    return sorted(v for v in versions if before is None or v < before)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """The latest version of a keyed table (versions below ``before`` only), or None."""
+    versions = stored_versions(spark, path, before)
+    return spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}") if versions else None
+
+
+def read_appended(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows that all micro-batches (below ``before`` only) added to a table; none if it has no rows yet."""
+    versions = stored_versions(spark, path, before)
     if not versions:
-        return None
-    return spark.read.schema(schema).parquet(f"{path}/version={max(versions)}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/version={v}" for v in versions])
+
+
+def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write what micro-batch ``batch_id`` gives; a replay of the batch writes the same folder again."""
+    df.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
 
 
 def upsert_batch(path: str, keys: list[str], schema: str,
@@ -154,7 +171,7 @@ def upsert_batch(path: str, keys: list[str], schema: str,
         spark = batch.sparkSession
         current = read_keyed(spark, path, schema, before=batch_id)
         merged = combine(current, batch) if current is not None else batch
-        merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+        write_version(merged, path, batch_id)
     return handle
 
 
@@ -220,29 +237,62 @@ def hourly_site_counts(spark: SparkSession, parsed_path: str, root: str) -> Data
     return read_keyed(spark, table, schema)
 
 
+LATE_POLICY_SCHEMA = ("geohash string, window_start timestamp_ntz, accepted bigint, late bigint, "
+                      "vehicles bigint")
+OPEN_WINDOW_SCHEMA = LATE_POLICY_SCHEMA + ", clock timestamp_ntz"
+
+
+def _window_sums(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("geohash", "window_start").agg(
+        *[F.sum(c).alias(c) for c in ("accepted", "late", "vehicles")])
+
+
 def late_policy_counts(spark: SparkSession, parsed_path: str, root: str,
                        allowance: str = "2 hours") -> DataFrame:
     """Hourly site counts accepting a message only within ``allowance`` after its hour closes.
 
-    Whether a message is on time depends on its own arrival alone, so the order
-    in which messages are read doesn't matter and every late one is counted.
+    The only state is a table of open windows and the latest arrival seen.
+    Once that arrival is past a window's allowance, the window's counts are
+    written to ``closed`` and leave the state.  Late messages go to ``late`` as
+    they come and never reopen a window.  Whether a message is late depends on
+    its own arrival; should one that was on time be read after its window
+    closed, as when files are read out of order, ``closed`` gets a further row
+    for it, and the counts returned are sums over the rows of a window.
     """
-    msgs = located(parsed_stream(spark, parsed_path)).withColumn(
-        "window_start", hour_start("date_time"))
-    on_time = (F.col("received_at")
-               <= F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {allowance}"))
+    tables = {name: f"{root}/late_policy_counts/{name}" for name in ("open", "closed", "late")}
+    ends = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {allowance}")
+    on_time = F.col("received_at") <= ends
+    messages = located(parsed_stream(spark, parsed_path)).withColumn("window_start", hour_start("date_time"))
 
-    def totals(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("on_time", on_time).groupBy("geohash", "window_start").agg(
-            F.count_if("on_time").alias("accepted"), F.count_if(~F.col("on_time")).alias("late"),
-            F.sum(F.when(F.col("on_time"), F.col("number_of_vehicles"))).cast("long").alias("vehicles"))
-
-    schema = ("geohash string, window_start timestamp_ntz, accepted bigint, late bigint, "
-              "vehicles bigint")
-    table = f"{root}/late_policy_counts"
-    accumulate_stream(msgs, totals, table, f"{root}/_checkpoints/late_policy_counts",
-                      ["geohash", "window_start"], schema)
-    return read_keyed(spark, table, schema)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        counts = batch.groupBy("geohash", "window_start").agg(
+            F.count_if(on_time).alias("accepted"), F.count_if(~on_time).alias("late"),
+            F.sum(F.when(on_time, F.col("number_of_vehicles"))).cast("long").alias("vehicles"),
+            F.max("received_at").alias("clock")).persist()
+        before = read_keyed(session, tables["open"], OPEN_WINDOW_SCHEMA, before=batch_id)
+        known = counts if before is None else counts.unionByName(before)
+        clock = known.agg(F.max("clock").alias("clock"))
+        accepted = _window_sums(known.where("accepted > 0").withColumn("late", F.lit(0).cast("long")))
+        timed = accepted.crossJoin(F.broadcast(clock))  # one row
+        write_version(timed.where(F.col("clock") > ends).drop("clock"), tables["closed"], batch_id)
+        write_version(counts.where("late > 0").select(
+            "geohash", "window_start", F.lit(0).cast("long").alias("accepted"), "late",
+            F.lit(None).cast("long").alias("vehicles")), tables["late"], batch_id)
+        # A row without a window keeps the clock when no window is open.
+        keeper = clock.select(*[F.lit(None).cast(t).alias(c) for c, t in (
+            field.split() for field in LATE_POLICY_SCHEMA.split(", "))], "clock")
+        write_version(timed.where(F.col("clock") <= ends).unionByName(keeper), tables["open"], batch_id)
+        counts.unpersist()
+
+    run_to_end(messages.writeStream.option("checkpointLocation", f"{root}/_checkpoints/late_policy_counts")
+               .foreachBatch(handle).trigger(availableNow=True).start())
+    still_open = read_keyed(spark, tables["open"], OPEN_WINDOW_SCHEMA)
+    rows = read_appended(spark, tables["closed"], LATE_POLICY_SCHEMA).unionByName(
+        read_appended(spark, tables["late"], LATE_POLICY_SCHEMA))
+    if still_open is not None:
+        rows = rows.unionByName(still_open.where("window_start IS NOT NULL").drop("clock"))
+    return _window_sums(rows)
 
 
 def latest_per_site(spark: SparkSession, parsed_path: str, root: str) -> DataFrame:
@@ -317,7 +367,7 @@ def sensor_sessions(spark: SparkSession, parsed_path: str, root: str,
                                  (F.col("session_end") - F.expr("INTERVAL 1 HOUR")).alias("l"),
                                  F.col("messages").alias("n"))
             merged = kept.unionByName(merge_sessions(old.unionByName(fresh), gap_hours))
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+        write_version(merged, table, batch_id)
 
     q = (located(parsed_stream(spark, parsed_path)).writeStream
          .option("checkpointLocation", f"{root}/_checkpoints/sensor_sessions")
@@ -371,6 +421,33 @@ def fault_alerts(spark: SparkSession, parsed_path: str, faults: DataFrame, root:
     return spark.read.parquet(out)
 
 
+def usual_speeds(readings: DataFrame, before: dt.datetime) -> DataFrame:
+    """Mean speed per site and hour of day over the readings before a moment."""
+    rows = readings.where(F.col("GEOHASH").isNotNull() & (F.col("DATE_TIME") < wall_time(before))
+                          & (F.col("AVERAGE_SPEED") > 0))
+    return rows.groupBy(F.col("GEOHASH").alias("geohash"), F.hour("DATE_TIME").alias("hour")).agg(
+        F.avg("AVERAGE_SPEED").alias("usual_speed"))
+
+
+def congestion_alerts(spark: SparkSession, parsed_path: str, usual: DataFrame, root: str,
+                      share: float = 0.5) -> DataFrame:
+    """Live messages whose speed is below ``share`` of what is usual for the site and hour of day.
+
+    ``usual`` is a stored table with a row per site and hour of day.  Every
+    message is judged once, however late it comes.
+    """
+    messages = located(parsed_stream(spark, parsed_path)).where("average_speed > 0").withColumn(
+        "hour", F.hour("date_time"))
+    alerts = join_small_side(messages, usual, ["geohash", "hour"]).where(
+        F.col("average_speed") < share * F.col("usual_speed")).select(
+        "msg_id", "geohash", "date_time", "average_speed", "usual_speed")
+    out = f"{root}/congestion_alerts"
+    run_to_end(alerts.writeStream.format("parquet").outputMode("append")
+               .option("checkpointLocation", f"{root}/_checkpoints/congestion_alerts")
+               .trigger(availableNow=True).start(out))
+    return spark.read.schema(alerts.schema).parquet(out)
+
+
 # --- reports over the parsed table ---
 
 def arrival_delays(parsed: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ CHECKED = [
     "live_late_policy_counts", "live_latest_per_site", "live_sensor_sessions",
     "live_sliding_district_volume", "live_fault_alerts", "live_arrival_delays",
     "live_vs_file_reconciliation", "nearest_sites",
+    "publish_named_tables", "append_reissued_months", "reissue_diff", "report_revisions", "travel_time_index",
+    "annual_daily_traffic", "site_downtime_by_month", "locate_all_sites", "live_congestion_alerts",
+    "complete_with_live",
 ]
 ORDERED = {"district_time_series"}
 # Jobs whose output has a row per site and hour of the whole period.

@@ -51,3 +51,70 @@ def test_feed_in_several_files_and_batches_equals_one_pass(spark, tiny_dir, scra
     want = live.late_policy_counts(spark, whole, f"{scratch}/whole")
     assert live.read_parsed(spark, parsed).count() == live.read_parsed(spark, whole).count() > 0
     assert sorted(map(str, counts.collect())) == sorted(map(str, want.collect()))
+
+
+def _feed(spark, folder, messages):
+    """Adds a file of made-up messages (id, arrival, payload) to the feed."""
+    spark.createDataFrame([(i, at, "sxk9aa", payload) for i, at, payload in messages],
+                          "msg_id long, received_at string, geohash string, payload string").withColumn(
+        "received_at", F.col("received_at").cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(
+        f"{folder}/live_readings.parquet")
+
+
+def _payload(hour, vehicles):
+    return f'{{"date_time": "2022-12-01T{hour:02d}:00:00", "geohash": "sxk9aa", "number_of_vehicles": {vehicles}}}'
+
+
+def test_windows_close_once_and_leave_no_state(spark, scratch):
+    folder, root = f"{scratch}/data", f"{scratch}/run"
+
+    def counts():
+        parsed, _ = live.parse_live_feed(spark, folder, root)
+        rows = live.late_policy_counts(spark, parsed, root).collect()
+        return {r.window_start.hour: (r.accepted, r.late, r.vehicles) for r in rows}
+
+    def stored(name, schema=live.LATE_POLICY_SCHEMA):
+        rows = live.read_appended(spark, f"{root}/late_policy_counts/{name}", schema).collect()
+        return [(r.window_start.hour, r.accepted, r.late, r.vehicles) for r in rows]
+
+    def open_hours():
+        rows = live.read_keyed(spark, f"{root}/late_policy_counts/open", live.OPEN_WINDOW_SCHEMA).collect()
+        return {r.window_start.hour for r in rows if r.window_start}
+
+    _feed(spark, folder, [(1, "2022-12-01 05:10:00", _payload(5, 10)), (2, "2022-12-01 06:10:00", _payload(5, 1))])
+    assert counts() == {5: (2, 0, 11)}
+    assert (stored("closed"), open_hours()) == ([], {5})
+    _feed(spark, folder, [(3, "2022-12-01 08:00:01", _payload(7, 4)), (4, "2022-12-01 09:00:00", _payload(5, 7))])
+    assert counts() == {5: (2, 1, 11), 7: (1, 0, 4)}
+    assert (stored("closed"), stored("late"), open_hours()) == ([(5, 2, 0, 11)], [(5, 0, 1, None)], {7})
+    _feed(spark, folder, [(5, "2022-12-02 00:00:00", _payload(5, 7)), (2, "2022-12-01 06:10:00", _payload(5, 1))])
+    assert counts() == {5: (2, 2, 11), 7: (1, 0, 4)}  # a redelivered message counts for nothing
+    assert (sorted(stored("closed")), open_hours()) == ([(5, 2, 0, 11), (7, 1, 0, 4)], set())
+    assert counts() == {5: (2, 2, 11), 7: (1, 0, 4)}
+
+
+def test_completion_adds_only_hours_without_a_file_and_nothing_twice(spark, scratch):
+    from roadflow.operators.staging import STAGED_COLUMNS
+    from roadflow.plans.staging import store_staged
+    from roadflow.streaming import completion
+
+    folder, root = f"{scratch}/data", f"{scratch}/run"
+    row = spark.range(1).selectExpr("TIMESTAMP_NTZ '2022-12-01 05:30:00' AS date_time", "' SXK9AA' AS geohash", "202212 AS batch")
+    nothing = [F.lit(None).cast("float" if c.endswith("tude") else "int").alias(c)
+               for c in STAGED_COLUMNS if c not in ("date_time", "geohash")]
+    store_staged(row.select("*", *nothing), f"{root}/staged")
+    completion.store_file_hours(row, f"{root}/hours")
+
+    def added():
+        parsed, _ = live.parse_live_feed(spark, folder, root)
+        completion.add_missing_hours(spark, parsed, f"{root}/hours", root)
+        rows = completion.read_completed(spark, f"{root}/staged", root).collect()
+        assert sum(r.msg_id is None for r in rows) == 1
+        return sorted(r.msg_id for r in rows if r.msg_id is not None)
+
+    _feed(spark, folder, [(1, "2022-12-01 05:10:00", _payload(5, 10)), (2, "2022-12-01 06:10:00", _payload(6, 1)),
+                          (3, "2022-12-01 06:10:00", _payload(6, 1))])
+    assert added() == [2, 3]
+    _feed(spark, folder, [(3, "2022-12-01 06:10:00", _payload(6, 1)), (4, "2022-12-01 09:00:00", _payload(7, 7))])
+    assert added() == [2, 3, 4]
+    assert added() == [2, 3, 4]
