@@ -53,8 +53,7 @@ def read_frame(stream) -> bytes:
     return body[:size]
 
 
-def write_token_records(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int,
-                        vocabulary: int = 1 << 16) -> DataFrame:
+def write_token_records(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
     """Writes every document's ids in ascending ``doc_id`` order; returns the manifest.
 
     Null texts count as empty and give the end id alone; a null ``doc_id`` is
@@ -62,10 +61,9 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_path: str,
     repeated records.  The manifest has one row per file, and its ``part``
     numbers follow the order of the ids.
     """
-    width = 2 if vocabulary <= 1 << 16 else 4
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = token_encoder(tokenizer_path), TaskContext.get().partitionId()
+        width = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
         data = index = None
         offset = records = tokens = 0
         for batch in batches:

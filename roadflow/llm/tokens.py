@@ -32,13 +32,18 @@ SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 class TokenEncoder:
-    """Encodes texts with a tokenizer file; special tokens in a text are ordinary text."""
+    """Encodes texts as a tokenizer file does.
 
-    def __init__(self, tokenizer_path: str):
+    Strings of special tokens in a text give those tokens, which is the
+    library's default, or with ``special_as_text`` those of ordinary text.
+    """
+
+    def __init__(self, tokenizer_path: str, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         tokens = self._tokenizer.get_vocab()
-        self._starts_with_space = np.zeros(max(tokens.values()) + 1, bool)
+        self.largest_id = max(tokens.values())
+        self._starts_with_space = np.zeros(self.largest_id + 1, bool)
         self._starts_with_space[[i for token, i in tokens.items() if token.startswith(SPACE)]] = True
         self._after_space = WordCache(self._encode_words, CACHED_WORDS)
 

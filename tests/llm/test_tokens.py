@@ -9,17 +9,18 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from roadflow.llm import jobs, packing, token_records
+from roadflow.llm.tokens import TokenEncoder
 from roadflow.sinks.store import new_run_dir
 from tests.llm.support import ODD_TEXTS, documents, prose
 
 
 def expected_ids(text, end):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
@@ -35,6 +36,34 @@ def test_records_round_trip(spark):
         start += len(ids)
 
 
+def test_special_tokens_count_as_such_unless_asked_otherwise():
+    path, text = jobs.tokenizer_path(), "a <|endoftext|> b<|endoftext|>, c."
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    tokenizer = Tokenizer.from_file(path)
+    for as_text in (False, True):
+        tokenizer.encode_special_tokens = as_text
+        (_, ids), = TokenEncoder(path, as_text).ids(batch, 9)
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 9]
+        assert (50256 in ids) is not as_text
+
+
+def test_words_with_punctuation_are_encoded_as_by_the_tokenizer():
+    rng, tokenizer = random.Random(4), Tokenizer.from_file(jobs.tokenizer_path())
+    parts = ["ab", "É", "ß", "中", "x²", "9", "_", "'s", "'", "e\u0301", ",", ".", "...", "$#", "\n", "\u00a0", "’t"]
+    texts = [" ".join("".join(rng.choice(parts) for _ in range(rng.randrange(1, 5))) for _ in range(6)) for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    for text, (_, ids) in zip(texts, TokenEncoder(jobs.tokenizer_path()).ids(batch, 1)):
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], text
+
+
+def test_ids_of_large_vocabularies_are_kept_whole(spark):
+    folder, end = new_run_dir(spark, "records-test"), 70_000
+    manifest = token_records.write_token_records(documents(spark, ["a b"]), folder, jobs.tokenizer_path(), end)
+    assert manifest.first().width == 4
+    row = token_records.read_token_records(manifest, folder).first()
+    assert row.ids_crc32 == zlib.crc32(expected_ids("a b", end).tobytes())
+
+
 def test_no_documents_give_no_records_and_no_pieces(spark):
     docs = documents(spark, [])
     folder = new_run_dir(spark, "records-test")
