@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 from roadflow.llm.token_counts import byte_symbols
 from roadflow.llm.tokens import pieces
 from roadflow.llm.words import WordCache
+from roadflow.sinks.store import materialize, new_run_dir
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one task has one core
 
@@ -235,7 +236,8 @@ def align_tokens(documents: DataFrame, bpe_path: str, piece_path: str) -> DataFr
     """
     tools = aligner(bpe_path, piece_path)
     n_tokens, n_pieces = len(tools.same_bytes), tools.n_pieces
-    blocks = _aligned_blocks(documents, bpe_path, piece_path).checkpoint()
+    blocks = materialize(_aligned_blocks(documents, bpe_path, piece_path),
+                         f"{new_run_dir(documents.sparkSession, 'token-alignment')}/blocks")
     asked = blocks.select("block", F.posexplode("pairs").alias("at", "pair"), "pair_docs").select(
         "block", "at", "pair", F.get("pair_docs", F.col("at")).alias("docs"))
     totals = asked.groupBy("pair").agg(F.sum("docs").alias("total")).checkpoint()
