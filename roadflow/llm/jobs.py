@@ -92,7 +92,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents and their positions in the mix, small sources up to twice."""
-    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), tokenizer_path=tokenizer_path())
     return mixed.select("doc_id", "source", "pass_no", "block_rank", "position")
 
 

@@ -12,13 +12,17 @@ stretch of it has the target weights.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.llm.token_counts import token_counter
+
 BLOCKS = 1024
 BROADCAST_BLOCKS = 200_000
-USES = "name string, block int, uses array<struct<pass_no: int, block_rank: int, start: double, width: double>>"
+TEXTS_AT_ONCE = 500
 
 
 def word_count(text: Column) -> Column:
@@ -27,6 +31,20 @@ def word_count(text: Column) -> Column:
     return (F.octet_length(given) - F.octet_length(F.replace(given, F.lit(" "), F.lit(""))) + 1).cast("long")
 
 
+def with_token_counts(rows: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``name``, ``block`` and the real number of ``tokens`` of each row's text, at least one."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = token_counter(tokenizer_path)
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
+                tokens = counter.count([text or "" for text in batch.column("text").to_pylist()])
+                yield batch.select(["name", "block"]).append_column(
+                    "tokens", pa.array([max(n, 1) for n in tokens], pa.int64()))
+
+    return rows.mapInArrow(counted, "name string, block int, tokens long")
+
+
 def tempered(tokens: dict[str, int], exponent: float) -> dict[str, float]:
     """Weights that sum to 1, in proportion to the shares raised to ``exponent``."""
     total = sum(tokens.values())
@@ -66,7 +84,7 @@ def find_exponent(tokens: dict[str, int], max_repetition: float | None = None,
 
 
 def mix_sources(documents: DataFrame, max_repetition: float = 2.0,
-                target_entropy: float | None = None, seed: int = 0) -> DataFrame:
+                target_entropy: float | None = None, seed: int = 0, tokenizer_path: str | None = None) -> DataFrame:
     """The rows of the mix, with their ``position`` in it, from 0 to 1.
 
     ``pass_no`` and ``block_rank`` tell which pass over the source a row belongs to, and where in it.
@@ -75,12 +93,16 @@ def mix_sources(documents: DataFrame, max_repetition: float = 2.0,
     times, so no row is lost; sort by ``position`` to read the mix.
     A null source is a source of its own.  Null and empty texts count as one
     token.  Repeated rows are rows like any other.  The added columns replace
-    columns of the same name.  Only one number per source reaches the driver.
+    columns of the same name.  Tokens are those of the file ``tokenizer_path``;
+    without one, pieces between spaces stand in for them, which suits only
+    sources that write alike.  Only one number per source reaches the driver.
     """
     name = F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("null"))
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")
-    keyed = documents.select(name.alias("name"), block.alias("block"),
-                             word_count(F.col("text")).alias("tokens"))
+    if tokenizer_path is None:
+        keyed = documents.select(name.alias("name"), block.alias("block"), word_count(F.col("text")).alias("tokens"))
+    else:
+        keyed = with_token_counts(documents.select(name.alias("name"), block.alias("block"), "text"), tokenizer_path)
     blocks = keyed.groupBy("name", "block").agg(F.sum("tokens").alias("tokens")).cache()
     try:
         tokens = {r.name: r.tokens for r in
@@ -94,7 +116,7 @@ def mix_sources(documents: DataFrame, max_repetition: float = 2.0,
         order = Window.partitionBy("name", "pass_no").orderBy("shuffled", "block")
         source = Window.partitionBy("name")
         so_far = source.orderBy("pass_no", "block_rank").rowsBetween(Window.unboundedPreceding, 0)
-        placed = (blocks.join(F.broadcast(budgets), "name")
+        uses = (blocks.join(F.broadcast(budgets), "name")
                   .withColumn("shuffled", F.xxhash64("block", "pass_no", F.lit(seed)))
                   .withColumn("before", F.sum("tokens").over(order) - F.col("tokens"))
                   .withColumn("block_rank", F.row_number().over(order))
@@ -103,17 +125,15 @@ def mix_sources(documents: DataFrame, max_repetition: float = 2.0,
                   .withColumn("start", (F.sum("tokens").over(so_far) - F.col("tokens")) / F.sum("tokens").over(source))
                   .groupBy("name", "block")
                   .agg(F.sort_array(F.collect_list(F.struct("pass_no", "block_rank", "start", "width"))).alias("uses"))
-                  .toArrow())
+                  .checkpoint())
     finally:
         blocks.unpersist()
-    uses = spark.createDataFrame(placed.to_pylist(), USES)
-    if placed.num_rows <= BROADCAST_BLOCKS:
+    if uses.count() <= BROADCAST_BLOCKS:
         uses = F.broadcast(uses)
     kept = [c for c in documents.columns if c not in ("pass_no", "block_rank", "position")]
-    within = F.pmod(F.xxhash64("doc_id", "_use.pass_no", F.lit(seed + 1)), F.lit(1 << 30)) / (1 << 30)
-    return (documents.select(*kept, name.alias("_name"), block.alias("_block"))
-            .join(uses.select(F.col("name").alias("_name"), F.col("block").alias("_block"), "uses"),
-                  ["_name", "_block"])
-            .select(*kept, F.explode("uses").alias("_use"))
-            .select(*kept, "_use.pass_no", "_use.block_rank",
-                    (F.col("_use.start") + F.col("_use.width") * within).alias("position")))
+    within = F.pmod(F.xxhash64("row.doc_id", "use.pass_no", F.lit(seed + 1)), F.lit(1 << 30)) / (1 << 30)
+    return (documents.select(F.struct(*kept).alias("row"), name.alias("name"), block.alias("block"))
+            .join(uses, ["name", "block"])
+            .select("row", F.explode("uses").alias("use"))
+            .select("row.*", "use.pass_no", "use.block_rank",
+                    (F.col("use.start") + F.col("use.width") * within).alias("position")))

@@ -131,7 +131,7 @@ def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = RULES) ->
     for order, rule in enumerate(rules):
         matches = _matches(text, rule, order)
         if rule in indexed:
-            matches = F.when(F.array_contains("kinds", rule.kind), matches).otherwise(
+            matches = F.when(F.array_contains(found["kinds"], rule.kind), matches).otherwise(
                 F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))
         spans.append(matches)
     kept = [documents[c] for c in documents.columns if c != "secrets"]

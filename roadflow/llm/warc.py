@@ -65,7 +65,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
         F.lit(0), F.pmod(F.xxhash64("page_id"), F.lit(salts)).cast("int")))
     sides = salted.select("page_id", "digest", F.posexplode("salts").alias("kind", "salt"))
     return (sides.withColumn("split", F.col("kind") == 1).join(first, ["digest", "salt", "split"])
-            .where("page_id > first").select("page_id", "first").distinct())
+            .where("page_id > first").select("page_id", "digest", "first").distinct())
 
 
 def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, max_file_bytes: int = 1 << 28,
@@ -75,11 +75,12 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, max_fi
     A null html counts as an empty payload, a null url gets a URI made from the
     page id, and a null page_id is an error.  The same pages always give the
     same records in the same order.  Rows that share page_id and html are all
-    stored as responses, or all refer to the same earlier page.
+    stored as responses, or all refer to the same earlier page.  Rows that share
+    the page_id alone are records of their own.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     first = _revisits(rows, min_revisit_bytes).select(
-        "page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "first")
+        "page_id", F.lit(None).cast("string").alias("url"), F.col("digest").alias("html"), "first")
     spark = pages.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     merged = (rows.withColumn("first", F.lit(None).cast("long")).unionByName(first)
@@ -87,21 +88,24 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, max_fi
               .sortWithinPartitions("page_id", F.col("first").isNull(), "first", "url", "html"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, files, out, refers = TaskContext.get().partitionId(), [], None, (None, None)
+        part, files, out, revisited, refers = TaskContext.get().partitionId(), [], None, None, {}
         for batch in batches:
             for page_id, url, html, first in zip(*(batch.column(c) for c in
                                                    ("page_id", "url", "html", "first"))):
                 page = page_id.as_py()
-                if first.is_valid:  # comes before the page itself
-                    refers = page, first.as_py()
+                if page != revisited:
+                    revisited, refers = page, {}
+                if first.is_valid:  # comes before the page itself, with the digest of its content
+                    refers[base64.b32encode(bytes.fromhex(html.as_py())).decode()] = first.as_py()
                     continue
                 if out is None:
                     out = PendingFile(folder, f"pages-{part:06d}-{len(files):04d}.warc.gz")
                     files.append({"file": out.name, "records": 0, "first_page": page})
                 payload = html.as_py().encode()
-                target = refers[1] if refers[0] == page else None
+                digest = payload_digest(payload)
+                target = refers.get(digest)
                 data = record(page, url.as_py(), payload if target is None else None,
-                              payload_digest(payload), len(payload), target, date)
+                              digest, len(payload), target, date)
                 out.stream.write(gzip.compress(data, 4, mtime=0))
                 size = out.stream.tell()
                 files[-1] |= {"records": files[-1]["records"] + 1, "last_page": page, "bytes": size}

@@ -13,8 +13,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from roadflow.llm import licenses, mixing, nearest, secrets, warc
+from roadflow.llm import jobs, licenses, mixing, nearest, secrets, warc
 from roadflow.llm.license_texts import NOTICES
 from roadflow.sinks.store import new_run_dir
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -163,3 +164,36 @@ def test_mix_keeps_all_rows_and_meets_the_weights(spark):
         stretch = [r.source == "big" for r in mixed if part <= 5 * r.position < part + 1]
         assert abs(sum(stretch) / len(stretch) - share) < 0.03
     assert mixing.mix_sources(documents(spark, [])).count() == 0
+
+
+def test_a_source_without_spaces_gets_its_true_weight(spark):
+    """Both sources have the same words, but one writes them without spaces."""
+    texts = [" ".join(["中文", "字"] * 20)] * 60, ["中文字" * 20] * 60
+    docs = documents(spark, texts[0], "spaced").union(documents(spark, texts[1], "joined"))
+    rows = mixing.mix_sources(docs, tokenizer_path=jobs.tokenizer_path()).groupBy("source").count().collect()
+    uses = {r.source: r["count"] for r in rows}
+    assert uses["spaced"] == 60 and 60 <= uses["joined"] < 90
+    by_spaces = {r.source: r["count"] for r in mixing.mix_sources(docs).groupBy("source").count().collect()}
+    assert by_spaces["joined"] > 110
+
+
+def test_columns_with_clashing_names_stay(spark):
+    docs = documents(spark, ["password=abcdefgh1", "plain"])
+    for name in ("kinds", "_id", "uses", "use", "row", "name", "block", "_use"):
+        docs = docs.withColumn(name, F.lit(name))
+    found = secrets.find_secrets(docs)
+    assert found.columns == [*docs.columns, "secrets"]
+    assert {r.doc_id: len(r.secrets) for r in found.collect()} == {0: 1, 1: 0}
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "pass_no", "block_rank", "position"]
+    assert {(r.doc_id, r.row, r.uses) for r in mixed.collect()} == {(0, "row", "uses"), (1, "row", "uses")}
+
+
+def test_pages_that_share_an_id_keep_their_own_content(spark):
+    pages = spark.createDataFrame([(1, None, "one"), (5, None, "one"), (5, None, "two"), (6, None, "two")],
+                                  "page_id long, url string, html string")
+    folder = new_run_dir(spark, "archive-test")
+    rows = warc.read_warc(warc.write_warc(pages, folder), folder).collect()
+    assert sorted((r.page_id, r.payload_digest, r.record_type, r.refers_to or 0) for r in rows) == sorted([
+        (1, warc.payload_digest(b"one"), "response", 0), (5, warc.payload_digest(b"one"), "revisit", 1),
+        (5, warc.payload_digest(b"two"), "response", 0), (6, warc.payload_digest(b"two"), "revisit", 5)])
