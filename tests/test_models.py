@@ -74,3 +74,16 @@ def test_fault_detector_ranks_faulty_hours_first(spark, request, folder):
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y").evaluate(
         scored.withColumn("y", F.col("label").cast("double")))
     assert auc >= 0.75
+
+
+def test_fault_scores_ignore_what_crews_report_later(spark, tiny_dir):
+    from roadflow.operators.models import fault_detector
+    from roadflow.sinks.store import new_run_dir
+    from roadflow.sources import tables
+
+    readings, reports = tables.readings(spark, tiny_dir), tables.fault_reports(spark, tiny_dir)
+    earlier = reports.where("fault_from < TIMESTAMP_NTZ '2022-01-01 00:00:00'")
+    assert 0 < earlier.count() < reports.count()
+    scores = [{(r.geohash, r.date_time): r.score for r in fault_detector(
+        readings, known, new_run_dir(spark, "fault-test")).collect()} for known in (reports, earlier)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
