@@ -8,8 +8,9 @@ other classes, one drawn from each of its bands, and linked classes merge.  A
 group of n documents thus needs about n comparisons a round, whatever its size.
 Documents that still share bands with other classes then meet over their rarest
 shingles in the same way, since two texts that are similar enough always share
-one of those.  Each comparison uses the whole texts.  Equal texts are joined
-before all this.
+one of those.  After those rounds every pair that still shares a rare shingle
+but no class is compared, so no link depends on what the rounds drew.  Each
+comparison uses the whole texts.  Equal texts are joined before all this.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ RARE = 0.01
 SALTS = 8
 PARTNERS = 4  # that each document is compared with in a round
 SLACK = 1e-4  # for sums in single precision
+ROUND_MARGIN = 0.25  # by which the share of equal samples may fall short of the similarity in a round
+LAST_MARGIN = 0.45  # the same in the last comparison: six standard deviations of that share
 BROADCAST_IDS = 1_000_000
 
 _draws = np.random.default_rng(5)
@@ -253,7 +256,7 @@ def _merge_in_rounds(members: DataFrame, texts: DataFrame, idf: np.ndarray, simi
         split = _mixed(members, turn).checkpoint()
         n_split = split.count()
         members = join_small_side(members, split, "key", small_rows=n_split, salts=SALTS)
-        met = _meetings(members, similarity - 0.25)
+        met = _meetings(members, similarity - ROUND_MARGIN)
         if tried is not None:
             met = met.join(tried, (F.greatest("a", "b") == tried["high"]) & (F.least("a", "b") == tried["low"]), "left_anti")
         # The member that most keys offer comes first, then the one whose samples agree most.
@@ -278,6 +281,18 @@ def _merge_in_rounds(members: DataFrame, texts: DataFrame, idf: np.ndarray, simi
     return members, links
 
 
+def _remaining_links(members: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """Links between classes among all pairs of members that share a key."""
+    split = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
+        "low < high").select("key").checkpoint()
+    apart = join_small_side(members, split, "key", salts=SALTS).checkpoint()
+    other = apart.select("key", F.struct("id", "class", "short").alias("first"))
+    pairs = (_meetings(apart.join(other, "key").where("id > first.id"), similarity - LAST_MARGIN)
+             .drop("agree").distinct().checkpoint())
+    return _verified(pairs, pairs.count(), texts, idf, similarity).select(
+        F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct().checkpoint()
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, rounds: int = 4) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest ``doc_id`` of the documents linked to it.
 
@@ -285,9 +300,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, rounds
     similarity is ``similarity`` or more.  Case and white space don't matter for
     the latter.  A null text is in a class of its own; empty texts are equal to
     each other, and texts without a word are like no others.  There is one row
-    per distinct ``doc_id``, and repeated rows fall into one.  More ``rounds``
-    find more of the rare links within large families of loosely alike texts;
-    the first round merges most groups.
+    per distinct ``doc_id``, and repeated rows fall into one.  The ``rounds``
+    merge most groups cheaply; all pairs they leave open are compared after them.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").where(
         "id is not null and text is not null")
@@ -305,9 +319,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, rounds
 
     left = apart.select("id", "class", "short").distinct().checkpoint()
     rare = _rarest(_chosen(texts, left.select("id"), "left_semi"), cells, idf, similarity).join(left, "id").checkpoint()
-    _, more = _merge_in_rounds(rare, texts, idf, similarity, [PARTNERS] * (rounds - 2))
+    open_still, more = _merge_in_rounds(rare, texts, idf, similarity, [PARTNERS] * (rounds - 2))
+    last = _remaining_links(open_still, texts, idf, similarity)
     found = documents.select(F.col("doc_id").cast("long")).distinct().withColumn("class", F.col("doc_id"))
-    for new in (links, more):
+    for new in (links, more, last):
         equal = equal if new is None else equal.union(new)
     return _moved(found, connected_components(equal)).withColumnRenamed("class", "class_id")
 

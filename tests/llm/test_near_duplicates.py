@@ -58,7 +58,9 @@ def test_no_link_is_lost_among_loosely_alike_texts(spark):
                 low, high = sorted((wanted[a], wanted[b]))
                 wanted = [low if w == high else w for w in wanted]
     assert 5 < len(set(wanted)) < 145
-    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(wanted))
+    for rounds in (4, 1):  # few rounds leave more pairs to the last comparison, but lose none
+        found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs, rounds=rounds).collect()}
+        assert found == dict(enumerate(wanted))
 
 
 def test_no_link_is_lost_in_a_large_family_with_one_template(spark):
