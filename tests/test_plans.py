@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from roadflow.operators import reports
 from roadflow.operators.enrich import enrich
 from roadflow.operators.joins import join_small_side, substring_join
+from roadflow.operators.quality import clean_readings, dedupe_readings
 from roadflow.operators.sites import located_sites, site_addresses, site_centroids
 from roadflow.operators.staging import stage_readings
+from roadflow.operators.timeseries import hourly_gap_fill
 from roadflow.plans import jobs
 from roadflow.plans.enrichment import enrichment_of
 from roadflow.plans.quality import quarantine, store_classified
+from roadflow.sinks.store import gathered
 from roadflow.sources import tables
 from tests.support import assert_same_rows, spark_rows
 
@@ -85,3 +88,12 @@ def test_an_empty_pattern_occurs_in_every_text_by_both_ways(spark):
 def test_quarantined_rows_are_read_from_their_own_folders(spark, tiny_dir, scratch):
     stored = store_classified(tables.readings(spark, tiny_dir), f"{scratch}/classified")
     assert re.search(r"PartitionFilters: \[[^\]]*outcome", _plan(quarantine(stored)))
+
+
+def test_a_salted_side_is_never_broadcast(spark):
+    big = spark.range(100).select(F.col("id").alias("k"), F.col("id").alias("v"))
+    small = spark.range(50).select(F.col("id").alias("k"), F.lit(1).alias("w"))
+    for extra in (None, F.col("v") >= F.col("w")):
+        joined = join_small_side(big, small, "k", max_broadcast_rows=10, extra=extra)
+        assert "Broadcast" not in _plan(joined)
+        assert joined.count() == (50 if extra is None else 49)
