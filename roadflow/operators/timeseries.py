@@ -179,30 +179,23 @@ def hourly_gap_fill(readings: DataFrame, max_gap: int = 3) -> DataFrame:
     """
     hourly = hourly_vehicles(readings).select("geohash", "date_time",
                                               F.col("mean_vehicles").alias("value"))
-    spans = hourly.groupBy("geohash").agg(F.min("date_time").alias("a"), F.max("date_time").alias("b"))
-    grid = spans.select("geohash", F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 HOUR")))
-                        .alias("date_time"))
-    full = grid.join(hourly.withColumn("present", F.lit(True)), ["geohash", "date_time"], "left") \
-               .withColumn("_s", epoch_seconds("date_time"))
-    # Both neighbours come from growing frames (unbounded preceding up to the
-    # row before), which Spark evaluates incrementally; the next present hour
-    # is the last one seen when walking the series backwards.
-    forward = Window.partitionBy("geohash").orderBy(F.col("_s").asc())
-    backward = Window.partitionBy("geohash").orderBy(F.col("_s").desc())
-    mark = F.when(F.col("present"), F.struct(F.col("_s").alias("s"), F.col("value").alias("v")))
-    prev = F.last(mark, ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, -1))
-    nxt = F.last(mark, ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, -1))
-    filled = full.withColumn("_p", prev).withColumn("_n", nxt)
-    absent = F.col("present").isNull()
-    run = (F.col("_n.s") - F.col("_p.s")) / HOUR - 1
-    can = (absent & F.col("_p").isNotNull() & F.col("_n").isNotNull() & (run <= max_gap)
-           & F.col("_p.v").isNotNull() & F.col("_n.v").isNotNull())
-    interp = F.col("_p.v") + (F.col("_n.v") - F.col("_p.v")) * (F.col("_s") - F.col("_p.s")) \
-        / (F.col("_n.s") - F.col("_p.s"))
-    return filled.select(
-        "geohash", "date_time",
-        F.when(~absent, F.col("value")).when(can, interp).alias("vehicles"),
-        F.coalesce(can, F.lit(False)).alias("filled"))
+    # Each present hour brings the absent ones up to the next, so the full series is never shuffled or joined.
+    site = Window.partitionBy("geohash")
+    series = site.orderBy("date_time")
+    micros = F.timestamp_diff("MICROSECOND", F.min("date_time").over(site), F.col("date_time"))
+    whole = hourly.select("*", (micros % (HOUR * 1_000_000) == 0).alias("_whole"),
+                          F.max("date_time").over(site).alias("_end")).where("_whole")
+    hour = F.expr("INTERVAL 1 HOUR")
+    known = whole.select("*", F.lead("date_time").over(series).alias("_next"), F.lead("value").over(series).alias("_v"))
+    full = known.select("*", F.explode(F.sequence(
+        "date_time", F.coalesce(F.col("_next") - hour, "_end"), hour)).alias("_hour"))
+    s, start, end = (epoch_seconds(c) for c in ("_hour", "date_time", "_next"))
+    absent = F.col("_hour") > F.col("date_time")
+    can = F.coalesce(absent & ((end - start) / HOUR - 1 <= max_gap) & F.col("value").isNotNull() & F.col("_v").isNotNull(),
+                     F.lit(False))
+    interp = F.col("value") + (F.col("_v") - F.col("value")) * (s - start) / (end - start)
+    return full.select("geohash", F.col("_hour").alias("date_time"),
+                       F.when(~absent, F.col("value")).when(can, interp).alias("vehicles"), can.alias("filled"))
 
 
 def monthly_completeness(readings: DataFrame) -> DataFrame:

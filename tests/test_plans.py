@@ -97,3 +97,7 @@ def test_a_salted_side_is_never_broadcast(spark):
         joined = join_small_side(big, small, "k", max_broadcast_rows=10, extra=extra)
         assert "Broadcast" not in _plan(joined)
         assert joined.count() == (50 if extra is None else 49)
+
+
+def test_a_gap_filled_series_needs_no_join(spark, tiny_dir):
+    assert "Join" not in _plan(hourly_gap_fill(tables.readings(spark, tiny_dir)))
