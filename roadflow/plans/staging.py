@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import month_file_name
 from roadflow.operators.staging import STAGED_COLUMNS
+from roadflow.sinks.store import gathered
 
 STAGED_SCHEMA = ("date_time timestamp_ntz, year int, month int, hour int, latitude float, "
                  "longitude float, geohash string, minimum_speed int, maximum_speed int, "
@@ -24,7 +25,7 @@ def store_staged(staged: DataFrame, path: str) -> None:
     Loading a month again replaces that month's partition and leaves every
     other batch as it was, so reruns and reloads never duplicate rows.
     """
-    (staged.select(*STAGED_COLUMNS, "batch").write.mode("overwrite")
+    (gathered(staged.select(*STAGED_COLUMNS, "batch"), ["batch"]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(path))
 

@@ -101,3 +101,13 @@ def test_a_salted_side_is_never_broadcast(spark):
 
 def test_a_gap_filled_series_needs_no_join(spark, tiny_dir):
     assert "Join" not in _plan(hourly_gap_fill(tables.readings(spark, tiny_dir)))
+
+
+def test_a_stored_month_is_spread_over_tasks(spark):
+    rows = spark.range(0, 10_000, 1, 1).select("id", F.lit(202001).alias("batch"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in gathered(rows, ["batch"]).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 10_000 and max(sizes) < 5_000
