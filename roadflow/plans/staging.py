@@ -37,7 +37,7 @@ def append_staged(staged: DataFrame, path: str) -> None:
     commits, so retried tasks and a failed write add nothing.  Appending the
     same rows again adds them once more.
     """
-    (staged.select(*STAGED_COLUMNS, "batch").hint("rebalance", "batch")
+    (gathered(staged.select(*STAGED_COLUMNS, "batch"), ["batch"])
      .write.mode("append").partitionBy("batch").parquet(path))
 
 
