@@ -9,7 +9,7 @@ from roadflow.functions.calendar import calendar_parts, hour_start
 from roadflow.functions.geohash import site_key
 from roadflow.operators.staging import MEASURES, STAGED_COLUMNS
 from roadflow.plans.staging import STAGED_SCHEMA, read_staged
-from roadflow.sinks.store import write_parquet
+from roadflow.sinks.store import distinct_gathered, write_parquet
 from roadflow.streaming.live import located, parsed_stream, read_appended, run_to_end, write_version
 
 COMPLETED_SCHEMA = STAGED_SCHEMA + ", msg_id bigint"
@@ -25,8 +25,8 @@ def _with_site_hour(rows: DataFrame) -> DataFrame:
 
 def store_file_hours(staged: DataFrame, path: str) -> None:
     """Store which hours of which sites the monthly files hold, by month."""
-    hours = _with_site_hour(located(staged)).select(*_SITE_HOUR, "site_month").distinct()
-    write_parquet(hours.hint("rebalance", "site_month"), path, ["site_month"])
+    hours = _with_site_hour(located(staged)).select(*_SITE_HOUR, "site_month")
+    write_parquet(distinct_gathered(hours, ["site_month"]), path, ["site_month"])
 
 
 def add_missing_hours(spark: SparkSession, parsed_path: str, hours_path: str, root: str) -> None:
