@@ -15,6 +15,8 @@ from roadflow.functions.geohash import inside_bounds, is_canonical, with_cell_bo
 READING_COLUMNS = ["DATE_TIME", "LONGITUDE", "LATITUDE", "GEOHASH", "MINIMUM_SPEED",
                    "MAXIMUM_SPEED", "AVERAGE_SPEED", "NUMBER_OF_VEHICLES", "SOURCE_FILE"]
 FIELDS = READING_COLUMNS[:8]
+# Columns that group rows as they are; floats are normalized first, which would shuffle the rows again.
+EXACT_COLUMNS = [c for c in READING_COLUMNS if c not in ("LONGITUDE", "LATITUDE")]
 # Valid ranges of the measures, inclusive.
 SPEED_RANGE = (0, 250)
 VEHICLE_RANGE = (0, 20000)
@@ -107,8 +109,12 @@ def stray_month_rows(readings: DataFrame) -> DataFrame:
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
-    """One row per distinct reading (nulls equal) with its number of copies."""
-    return readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct reading (nulls equal) with its number of copies.
+
+    Few readings repeat, so they are dealt out by content before any is
+    counted; no task then holds the distinct rows of a whole large file.
+    """
+    return readings.repartition(*EXACT_COLUMNS).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_readings_by_file(readings: DataFrame) -> DataFrame:
