@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import batch_of_file
 from roadflow.functions.geohash import inside_bounds, is_canonical, with_cell_bounds
+from roadflow.sinks.store import distinct_gathered
 
 READING_COLUMNS = ["DATE_TIME", "LONGITUDE", "LATITUDE", "GEOHASH", "MINIMUM_SPEED",
                    "MAXIMUM_SPEED", "AVERAGE_SPEED", "NUMBER_OF_VEHICLES", "SOURCE_FILE"]
@@ -70,7 +71,7 @@ def clean_from_classified(classified: DataFrame) -> DataFrame:
     Exact repeats collapse before the bounds are ordered, so rows that only
     become equal through ordering stay separate.
     """
-    passing = classified.where(F.col("reason").isNull()).select(*READING_COLUMNS).distinct()
+    passing = distinct_gathered(classified.where(F.col("reason").isNull()).select(*READING_COLUMNS), ["SOURCE_FILE"])
     lo, hi = F.col("MINIMUM_SPEED"), F.col("MAXIMUM_SPEED")
     both = lo.isNotNull() & hi.isNotNull()
     return passing.select(

@@ -23,7 +23,8 @@ def store_classified(readings: DataFrame, path: str) -> DataFrame:
     """Write readings partitioned by ``outcome`` and return the stored, classified rows."""
     classified = classify_readings(readings).select(
         *READING_COLUMNS, F.coalesce("reason", F.lit("clean")).alias("outcome"))
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    # Dealt out first, so that no task sorts a whole large file by outcome.
+    classified.repartition(*READING_COLUMNS).write.mode("overwrite").partitionBy("outcome").parquet(path)
     spark = readings.sparkSession
     # The reason comes from the partition column alone, so a filter on it prunes folders.
     return (spark.read.schema(classified.schema).option("basePath", path).parquet(path)
@@ -37,11 +38,11 @@ def quarantine(classified: DataFrame) -> DataFrame:
 def store_clean(classified: DataFrame, path: str) -> DataFrame:
     """Write clean readings partitioned by source month and return the stored rows.
 
-    Rows are gathered by month before writing, a large month over several
-    tasks, so the number of files follows the data and not tasks times months.
+    The shuffle that finds repeats also gathers rows by month, a month over
+    several tasks, so the number of files follows the data and not tasks times months.
     """
     clean = clean_from_classified(classified).withColumn("batch", batch_of_file("source_file"))
-    clean.hint("rebalance", "batch").write.mode("overwrite").partitionBy("batch").parquet(path)
+    clean.write.mode("overwrite").partitionBy("batch").parquet(path)
     spark = classified.sparkSession
     return (spark.read.schema(clean.schema).option("basePath", path).parquet(path)
             .select(*CLEAN_COLUMNS))

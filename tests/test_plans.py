@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadflow.operators import reports
 from roadflow.operators.enrich import enrich
 from roadflow.operators.joins import join_small_side, substring_join
-from roadflow.operators.quality import dedupe_readings
+from roadflow.operators.quality import clean_readings, dedupe_readings
 from roadflow.operators.sites import located_sites, site_addresses, site_centroids
 from roadflow.operators.staging import stage_readings
 from roadflow.operators.timeseries import hourly_gap_fill
@@ -99,7 +99,7 @@ def test_a_salted_side_is_never_broadcast(spark):
         assert joined.count() == (50 if extra is None else 49)
 
 
-@pytest.mark.parametrize("operator", [dedupe_readings])
+@pytest.mark.parametrize("operator", [dedupe_readings, clean_readings])
 def test_readings_are_dealt_out_once_before_repeats_are_joined(spark, tiny_dir, operator):
     plan = _plan(operator(tables.readings(spark, tiny_dir)))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
