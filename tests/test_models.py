@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -87,3 +89,21 @@ def test_fault_scores_ignore_what_crews_report_later(spark, tiny_dir):
     scores = [{(r.geohash, r.date_time): r.score for r in fault_detector(
         readings, known, new_run_dir(spark, "fault-test")).collect()} for known in (reports, earlier)]
     assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
+def test_lasting_signs_are_the_means_of_a_day_either_way(spark):
+    from roadflow.operators.models import LASTING, with_lasting_signs
+
+    start, rng = dt.datetime(2021, 5, 1), random.Random(4)
+    hours = sorted(rng.sample(range(300), 120))
+    values = {h: rng.choice([0.0, 1.0, 2.5, 1e7]) for h in hours}
+    units = spark.createDataFrame([("a", start + dt.timedelta(hours=h), *[values[h]] * len(LASTING)) for h in hours],
+                                  "geohash string, date_time timestamp_ntz, " + ", ".join(f"{c} double" for c in LASTING))
+    signs = with_lasting_signs(units)
+    # A frame bounded on both sides is added up anew for every hour.
+    assert "RangeFrame, -86400, 86400" not in signs._jdf.queryExecution().optimizedPlan().toString()
+    for r in signs.collect():
+        at = (r.date_time - start).total_seconds() / 3600
+        near = [v for h, v in values.items() if abs(h - at) <= 24]
+        assert r.hours_around == len(near)
+        assert r.frozen_around == pytest.approx(sum(near) / len(near), abs=1e-6)
