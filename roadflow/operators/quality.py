@@ -18,6 +18,8 @@ READING_COLUMNS = ["DATE_TIME", "LONGITUDE", "LATITUDE", "GEOHASH", "MINIMUM_SPE
 FIELDS = READING_COLUMNS[:8]
 # Columns that group rows as they are; floats are normalized first, which would shuffle the rows again.
 EXACT_COLUMNS = [c for c in READING_COLUMNS if c not in ("LONGITUDE", "LATITUDE")]
+# Readings that one task holds at most, about, when repeats are counted.
+READINGS_PER_SHARE = 500_000
 # Valid ranges of the measures, inclusive.
 SPEED_RANGE = (0, 250)
 VEHICLE_RANGE = (0, 20000)
@@ -113,9 +115,11 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One row per distinct reading (nulls equal) with its number of copies.
 
     Few readings repeat, so they are dealt out by content before any is
-    counted; no task then holds the distinct rows of a whole large file.
+    counted.  There are more shares for more readings, so what a task holds
+    doesn't grow with them.
     """
-    return readings.repartition(*EXACT_COLUMNS).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    shares = readings.count() // READINGS_PER_SHARE + 1
+    return readings.repartition(shares, *EXACT_COLUMNS).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_readings_by_file(readings: DataFrame) -> DataFrame:

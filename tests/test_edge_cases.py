@@ -8,7 +8,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.operators import faults, reports, sites, timeseries
+from roadflow.operators import faults, quality, reports, sites, timeseries
 from roadflow.operators.staging import stage_readings
 from roadflow.plans.staging import read_staged, store_staged
 from roadflow.sources.landing import read_monthly_csv
@@ -256,3 +256,11 @@ def test_key_with_trailing_newline_is_not_canonical(spark):
 
     rows = spark.createDataFrame([("sxk9bc",), ("sxk9bc\n",)], "k string")
     assert [r[0] for r in rows.select(F.col("k").rlike(CANONICAL_PATTERN)).collect()] == [True, False]
+
+
+def test_repeats_are_counted_in_more_shares_for_more_readings(spark, monkeypatch):
+    monkeypatch.setattr(quality, "READINGS_PER_SHARE", 10)
+    rows = [(_h(i % 90), 28.5, None, "a", 1, 2, 3, 4, "traffic_density_202001.csv") for i in range(100)]
+    counted = quality.dedupe_readings(raw(spark, rows))
+    assert counted.rdd.getNumPartitions() == 11
+    assert sorted(r.copies for r in counted.collect()) == [1] * 80 + [2] * 10
