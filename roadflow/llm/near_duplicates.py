@@ -155,6 +155,18 @@ def _signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return texts.mapInArrow(sample, "id long, keys array<long>, short binary")
 
 
+def sharing_a_band(signatures: DataFrame) -> DataFrame:
+    """The stored signatures that have a band in common with another document's; most have none.
+
+    The wide keys need no look, since each one holds a narrow key.
+    """
+    bands = signatures.select(F.explode(F.slice("keys", 1, SAMPLES // BAND)).alias("key"), "id")
+    shared = (bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+              .where("low < high").select("key").checkpoint())
+    ids = join_small_side(bands, shared, "key", salts=SALTS).select("id").distinct().checkpoint()
+    return _chosen(signatures, ids, "left_semi")
+
+
 def _moved(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows, with ``class`` replaced by the component that it is in, if any."""
     return (join_small_side(rows, classes.withColumnRenamed("node", "class"), "class", "left", salts=SALTS)
@@ -281,11 +293,22 @@ def _merge_in_rounds(members: DataFrame, texts: DataFrame, idf: np.ndarray, simi
     return members, links
 
 
+def keys_to_compare(members: DataFrame) -> DataFrame:
+    """The keys whose members are of several classes, but only one of those that have the same members.
+
+    A passage that some documents share gives them many keys, and each would offer the same pairs.
+    """
+    member = F.xxhash64("id", "class", "short").cast("decimal(38,0)")
+    groups = (members.groupBy("key")
+              .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("id").alias("first"),
+                   F.max("id").alias("last"), F.count("*").alias("n"), F.sum(member).alias("members"))
+              .where("low < high"))
+    return groups.groupBy("low", "high", "first", "last", "n", "members").agg(F.min("key").alias("key")).select("key")
+
+
 def _remaining_links(members: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
     """Links between classes among all pairs of members that share a key."""
-    split = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
-        "low < high").select("key").checkpoint()
-    apart = join_small_side(members, split, "key", salts=SALTS).checkpoint()
+    apart = join_small_side(members, keys_to_compare(members).checkpoint(), "key", salts=SALTS).checkpoint()
     other = apart.select("key", F.struct("id", "class", "short").alias("first"))
     pairs = (_meetings(apart.join(other, "key").where("id > first.id"), similarity - LAST_MARGIN)
              .drop("agree").distinct().checkpoint())
@@ -314,7 +337,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, rounds
     cells, number = document_frequencies(_chosen(texts, copies, "left_anti"))
     idf = idf_weights(cells, number)
     signatures = _chosen(_signatures(texts, idf), copies, "left_anti").checkpoint()
-    keyed = signatures.select(F.explode("keys").alias("key"), "id", F.col("id").alias("class"), "short")
+    keyed = sharing_a_band(signatures).select(F.explode("keys").alias("key"), "id", F.col("id").alias("class"), "short")
     apart, links = _merge_in_rounds(keyed, texts, idf, similarity, [1] + [PARTNERS] * (rounds - 1))
 
     left = apart.select("id", "class", "short").distinct().checkpoint()

@@ -8,8 +8,8 @@ import numpy as np
 
 from roadflow.llm.components import connected_components
 from roadflow.llm.near_duplicates import (
-    SKETCH_BITS, document_frequencies, idf_weights, keep_one_of_each, near_duplicate_classes, shingles,
-    weighted_jaccard, weighted_samples,
+    SAMPLES, SKETCH_BITS, document_frequencies, idf_weights, keep_one_of_each, keys_to_compare, near_duplicate_classes,
+    sharing_a_band, shingles, weighted_jaccard, weighted_samples,
 )
 from tests.llm.support import WORDS, documents, prose
 
@@ -71,6 +71,21 @@ def test_no_link_is_lost_in_a_large_family_with_one_template(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_keys_with_the_same_members_are_compared_once(spark):
+    groups = {1: [10, 11, 12], 2: [10, 11, 12], 3: [10, 11], 4: [10, 12], 5: [13, 14], 6: [10, 11, 12]}
+    classes = {10: 10, 11: 11, 12: 10, 13: 13, 14: 13}
+    members = spark.createDataFrame([(k, i, classes[i], bytes([i])) for k, ids in groups.items() for i in ids],
+                                    "key long, id long, class long, short binary")
+    assert sorted(r.key for r in keys_to_compare(members).collect()) == [1, 3]
+
+
+def test_only_documents_with_a_common_band_meet(spark):
+    keys = {i: [1000 * i + k for k in range(2 * SAMPLES // 3)] for i in range(5)}
+    keys[3][4] = keys[1][4]
+    signatures = spark.createDataFrame([(i, k, b"") for i, k in keys.items()], "id long, keys array<long>, short binary")
+    assert sorted(r.id for r in sharing_a_band(signatures).collect()) == [1, 3]
+
+
 def test_repeated_rows_stay_once(spark):
     docs = documents(spark, ["one two", "three"])
     docs = docs.union(docs)
