@@ -136,7 +136,7 @@ def ingest_monthly_files(spark: SparkSession, paths: list[str], staged_path: str
     """
     from roadflow.operators.staging import stage_readings
     from roadflow.sources.landing import read_monthly_csv
-    store_staged(stage_readings(read_monthly_csv(spark, paths, header)), staged_path)
+    store_staged(stage_readings(read_monthly_csv(spark, paths, header)), staged_path, file_per_batch=True)
     return read_staged(spark, staged_path)
 
 
@@ -147,5 +147,5 @@ def refresh_from_files(spark: SparkSession, paths: list[str], feed: DataFrame,
     from roadflow.plans.reporting import publish
     ingest_monthly_files(spark, paths, f"{root}/staged")
     merged = reload_reissued(spark, f"{root}/staged", feed)
-    e = build_enrichment(merged, geocodes, districts, root)
+    e = build_enrichment(merged, geocodes, districts, root, stored_by_batch=True)
     return publish(e, f"{root}/published")

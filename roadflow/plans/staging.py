@@ -19,13 +19,16 @@ DEFAULT_YEARS = (2020, 2021, 2022)
 DEFAULT_MONTHS = tuple(range(1, 13))
 
 
-def store_staged(staged: DataFrame, path: str) -> None:
+def store_staged(staged: DataFrame, path: str, file_per_batch: bool = False) -> None:
     """Write staged rows partitioned by batch, replacing only the batches present.
 
     Loading a month again replaces that month's partition and leaves every
-    other batch as it was, so reruns and reloads never duplicate rows.
+    other batch as it was, so reruns and reloads never duplicate rows.  Rows
+    read from one file per batch (``file_per_batch``) lie together already and
+    are written where they are read; others are gathered first.
     """
-    (gathered(staged.select(*STAGED_COLUMNS, "batch"), ["batch"]).write.mode("overwrite")
+    rows = staged.select(*STAGED_COLUMNS, "batch")
+    ((rows if file_per_batch else gathered(rows, ["batch"])).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(path))
 

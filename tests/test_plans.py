@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from roadflow.operators.sites import located_sites, site_addresses, site_centroi
 from roadflow.operators.staging import stage_readings
 from roadflow.operators.timeseries import hourly_gap_fill
 from roadflow.plans import jobs
-from roadflow.plans.enrichment import enrichment_of
+from roadflow.plans.enrichment import build_enrichment, enrichment_of
+from roadflow.plans.ingest import ingest_monthly_files
 from roadflow.plans.quality import quarantine, store_classified
+from roadflow.plans.reporting import publish
 from roadflow.sinks.store import gathered
 from roadflow.sources import tables
 from tests.support import assert_same_rows, spark_rows
@@ -117,3 +120,24 @@ def test_a_stored_month_is_spread_over_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 10_000 and max(sizes) < 5_000
+
+
+def test_months_of_monthly_files_are_stored_and_published_where_they_are_read(spark, tiny_dir, scratch):
+    paths = [f"{scratch}/traffic_density_20200{m}.csv" for m in (1, 2)]
+    for month, path in enumerate(paths, 1):
+        with open(path, "w") as file:
+            file.write("DATE_TIME,LONGITUDE,LATITUDE,GEOHASH,MINIMUM_SPEED,MAXIMUM_SPEED,AVERAGE_SPEED,NUMBER_OF_VEHICLES\n")
+            file.writelines(f"2020-0{month}-01 {i % 24:02}:00:00,29.0,41.0,site,{i},90,60,{i}\n" for i in range(500))
+    geocodes = tables.geocodes(spark, tiny_dir)
+    tagged = spark.createDataFrame([("site", "north", "41.0, 29.0", "north street")],
+                                   "geohash string, district string, coordinates string, location string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        staged = ingest_monthly_files(spark, paths, f"{scratch}/staged")
+        e = build_enrichment(staged, geocodes, tables.districts(spark, tiny_dir), scratch, stored_by_batch=True)
+        counts = publish(replace(e, tagged=tagged, enriched=enrich(staged, tagged, 1)), f"{scratch}/published")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert (counts["reports_full"], counts["reports_overall"]) == (1000, 2)
+    for table in ("staged", "published/reports_full"):
+        assert len(spark.read.parquet(f"{scratch}/{table}").inputFiles()) == 2
