@@ -8,19 +8,22 @@ other classes, one drawn from each of its bands, and linked classes merge.  A
 group of n documents thus needs about n comparisons a round, whatever its size.
 Documents that still share bands with other classes then meet over their rarest
 shingles in the same way, since two texts that are similar enough always share
-one of those.  After those rounds every pair that still shares a rare shingle
-but no class is compared, so no link depends on what the rounds drew.  Each
-comparison uses the whole texts.  Equal texts are joined before all this.
+one of those.  After those rounds every pair of different classes that shares a
+rare shingle is compared, unless what follows its first common shingle weighs
+too little for the sizes of the two texts.  So no link depends on what the
+rounds drew.  Each comparison uses the whole texts.  Equal texts are joined
+before all this.
 """
 
 from __future__ import annotations
 
+import math
 from collections import OrderedDict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import connected_components
@@ -33,11 +36,12 @@ BAND = 3
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
 RARE = 0.01
-SALTS = 8
+SALTS = 1  # Spark splits what is skewed; copies of the small side would cost more than they spread
 PARTNERS = 4  # that each document is compared with in a round
 SLACK = 1e-4  # for sums in single precision
 ROUND_MARGIN = 0.25  # by which the share of equal samples may fall short of the similarity in a round
 LAST_MARGIN = 0.45  # the same in the last comparison: six standard deviations of that share
+SIZE_STEP = 1.1  # between the classes of size in which texts meet in the last comparison
 BROADCAST_IDS = 1_000_000
 
 _draws = np.random.default_rng(5)
@@ -213,20 +217,28 @@ def _meetings(members: DataFrame, least: float) -> DataFrame:
     return offered.mapInArrow(compare, "a long, b long, class_a long, class_b long, agree double")
 
 
-def _rarest(texts: DataFrame, cells: np.ndarray, idf: np.ndarray, similarity: float) -> DataFrame:
-    """The rarest shingles of each text, up to the weight that a similar text may lack."""
+def rarest_shingles(texts: DataFrame, cells: np.ndarray, idf: np.ndarray, similarity: float) -> DataFrame:
+    """The rarest shingles of each text, up to the weight that a similar text may lack.
+
+    ``size`` is the weight of the whole text.  ``most`` is that of the largest
+    similar text whose first common shingle can be this one, since they share no
+    more than what follows it here.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.empty((2, 0), np.int64)]
+            found, sizes = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.float32)]
             for node, text in zip(batch.column("id"), batch.column("text")):
                 codes, counts = shingles(text.as_py())
                 order = np.lexsort((codes, cells[_cells(codes)]))
                 rest = (counts * idf[_cells(codes)])[order].astype(float)[::-1].cumsum()[::-1]
-                rare = codes[order[:int((rest >= similarity * rest[0] * (1 - SLACK)).sum())]]
-                found.append(np.stack([rare.view(np.int64), np.full(len(rare), node.as_py())]))
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, 1))), ["key", "id"])
+                rest = rest[:int((rest >= similarity * rest[0] * (1 - SLACK)).sum())]
+                found.append(np.stack([codes[order[:len(rest)]].view(np.int64), np.full(len(rest), node.as_py())]))
+                most = rest * (1 + 1 / similarity) * (1 + 2 * SLACK) - rest[0]
+                sizes.append(np.stack([np.full(len(rest), rest[0]), most]).astype(np.float32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for part in (found, sizes) for x in np.concatenate(part, 1)], ["key", "id", "size", "most"])
 
-    return texts.select("id", "text").mapInArrow(scan, "key long, id long")
+    return texts.select("id", "text").mapInArrow(scan, "key long, id long, size float, most float")
 
 
 def _verified(pairs: DataFrame, n_pairs: int, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
@@ -293,24 +305,45 @@ def _merge_in_rounds(members: DataFrame, texts: DataFrame, idf: np.ndarray, simi
     return members, links
 
 
-def keys_to_compare(members: DataFrame) -> DataFrame:
-    """The keys whose members are of several classes, but only one of those that have the same members.
+def keys_to_compare(members: DataFrame, order: str = "key") -> DataFrame:
+    """The keys whose members are of several classes, but only the first of those that have the same members.
 
     A passage that some documents share gives them many keys, and each would offer the same pairs.
+    The first key is that of the least ``order``.
     """
     member = F.xxhash64("id", "class", "short").cast("decimal(38,0)")
     groups = (members.groupBy("key")
               .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("id").alias("first"),
-                   F.max("id").alias("last"), F.count("*").alias("n"), F.sum(member).alias("members"))
+                   F.max("id").alias("last"), F.count("*").alias("n"), F.sum(member).alias("members"),
+                   F.min(F.expr(order)).alias("order"))
               .where("low < high"))
-    return groups.groupBy("low", "high", "first", "last", "n", "members").agg(F.min("key").alias("key")).select("key")
+    return groups.groupBy("low", "high", "first", "last", "n", "members").agg(
+        F.min(F.struct("order", "key")).alias("least")).select("least.key")
+
+
+def pairs_to_compare(members: DataFrame, similarity: float) -> DataFrame:
+    """The stored members of rare shingles, each with any ``first`` of another class that it may be similar to.
+
+    Texts only meet others of a size that allows for the similarity, given how
+    much of each follows the shingle.  All pairs that are similar enough do.
+    """
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+    least, own = size_class(F.col("size") * similarity * (1 - SLACK)), size_class(F.col("size"))
+    largest = size_class(F.least(F.col("most"), F.col("size") / similarity * (1 + SLACK)))
+    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(least, F.greatest(least, largest))))
+    first = met.select("key", F.col("own").alias("other"), F.col("other").alias("own"),
+                       F.struct("id", "class", "short", "size", "most").alias("first"))
+    return met.join(first, ["key", "own", "other"]).where(
+        "id > first.id and class <> first.class and most >= first.size and first.most >= size")
 
 
 def _remaining_links(members: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
-    """Links between classes among all pairs of members that share a key."""
-    apart = join_small_side(members, keys_to_compare(members).checkpoint(), "key", salts=SALTS).checkpoint()
-    other = apart.select("key", F.struct("id", "class", "short").alias("first"))
-    pairs = (_meetings(apart.join(other, "key").where("id > first.id"), similarity - LAST_MARGIN)
+    """Links between classes among all members that share a key."""
+    keys = keys_to_compare(members, "-most").checkpoint()  # more follows the rarest of several shingles
+    apart = join_small_side(members, keys, "key", salts=SALTS).checkpoint()
+    pairs = (_meetings(pairs_to_compare(apart, similarity), similarity - LAST_MARGIN)
              .drop("agree").distinct().checkpoint())
     return _verified(pairs, pairs.count(), texts, idf, similarity).select(
         F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct().checkpoint()
@@ -341,7 +374,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, rounds
     apart, links = _merge_in_rounds(keyed, texts, idf, similarity, [1] + [PARTNERS] * (rounds - 1))
 
     left = apart.select("id", "class", "short").distinct().checkpoint()
-    rare = _rarest(_chosen(texts, left.select("id"), "left_semi"), cells, idf, similarity).join(left, "id").checkpoint()
+    rare = rarest_shingles(_chosen(texts, left.select("id"), "left_semi"), cells, idf, similarity).join(left, "id").checkpoint()
     open_still, more = _merge_in_rounds(rare, texts, idf, similarity, [PARTNERS] * (rounds - 2))
     last = _remaining_links(open_still, texts, idf, similarity)
     found = documents.select(F.col("doc_id").cast("long")).distinct().withColumn("class", F.col("doc_id"))

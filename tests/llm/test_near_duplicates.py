@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from roadflow.llm.components import connected_components
 from roadflow.llm.near_duplicates import (
     SAMPLES, SKETCH_BITS, document_frequencies, idf_weights, keep_one_of_each, keys_to_compare, near_duplicate_classes,
-    sharing_a_band, shingles, weighted_jaccard, weighted_samples,
+    pairs_to_compare, rarest_shingles, sharing_a_band, shingles, weighted_jaccard, weighted_samples,
 )
 from tests.llm.support import WORDS, documents, prose
 
@@ -63,6 +64,28 @@ def test_no_link_is_lost_among_loosely_alike_texts(spark):
         assert found == dict(enumerate(wanted))
 
 
+def test_texts_meet_only_where_enough_follows_their_first_common_shingle(spark):
+    template, texts = prose(7, 200), []
+    for i in range(150):
+        texts.append(edited(template, i, 5))
+        if i % 5 == 0:
+            texts.append(edited(texts[-1], 1000 + i, 2) + " end" * (i % 4))
+    docs = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    cells, number = document_frequencies(docs)
+    idf = idf_weights(cells, number)
+    members = (rarest_shingles(docs, cells, idf, 0.8).withColumn("class", F.col("id")).withColumn("short", F.lit(b""))
+               .cache())
+    other = members.select("key", F.col("id").alias("first"))
+    sharing = {(r.id, r.first) for r in members.join(other, "key").where("id > first").select("id", "first").distinct().collect()}
+    met = {(r.id, r.first) for r in
+           pairs_to_compare(members, 0.8).select("id", F.col("first.id").alias("first")).distinct().collect()}
+    members.unpersist()
+    sets = [(codes, counts * idf[(codes >> np.uint64(64 - SKETCH_BITS)).astype(int)]) for codes, counts in map(shingles, texts)]
+    similar = {(a, b) for a in range(len(texts)) for b in range(a) if weighted_jaccard(sets[a], sets[b]) >= 0.8}
+    assert len(similar) >= 30 and similar <= met
+    assert len(met - similar) < len(sharing - similar) / 10
+
+
 def test_no_link_is_lost_in_a_large_family_with_one_template(spark):
     template, texts = prose(6, 400), []
     for i in range(800):  # two texts each that also share a passage; all others are just not alike enough
