@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.tokens import pieces
-from roadflow.llm.words import WordCache
+from roadflow.llm.words import WordCache, kept
 
 COUNT_SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 TEXTS_AT_ONCE = 500
@@ -130,10 +129,9 @@ def _every_other_of_runs(at: np.ndarray) -> np.ndarray:
     return at[(index - run_start) % 2 == 0]
 
 
-@lru_cache(maxsize=2)
 def token_counter(tokenizer_path: str) -> TokenCounter:
     """The counter of this Python process, so that later tasks find its words known."""
-    return TokenCounter(tokenizer_path)
+    return kept(TokenCounter, tokenizer_path)
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:

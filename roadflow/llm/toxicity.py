@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.linear import SparseRows, fit_non_negative_pu, sigmoid
 from roadflow.llm.samples import held_out, pick, with_texts
-from roadflow.llm.words import WordCache
+from roadflow.llm.words import WordCache, release_kept
 
 BUCKET_BITS = 20
 PREFIXES = (5, 7)
@@ -48,6 +48,7 @@ class ToxicityModel:
 
     def scorer(self):
         """A function from text to the probability that it is toxic."""
+        release_kept()
         known = dict(zip(self.features.tolist(), self.weights.tolist()))
         cache = WordCache(lambda words: [sum(known.get(f, 0.0) for f in word_features(w))
                                          for w in words])

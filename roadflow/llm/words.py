@@ -6,12 +6,33 @@ per-word work (features, token ids) is done once per distinct word and task.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import xxhash
 
 CACHED_WORDS = 400_000
+_kept: dict = {}
+
+
+def kept(make: Callable, *args):
+    """What ``make`` returns for ``args``, kept in this Python process for its later tasks.
+
+    Only the last such object stays, so a process that runs one job after
+    another doesn't hold the words of them all.
+    """
+    if (make, args) not in _kept:
+        release_kept()
+        _kept[make, args] = make(*args)
+    return _kept[make, args]
+
+
+def release_kept() -> None:
+    """Frees what ``kept`` holds, for tasks that need the memory for words of their own."""
+    if _kept:
+        _kept.clear()
+        gc.collect()  # its caches refer back to it
 
 
 def word_codes(words: list[bytes]) -> np.ndarray:

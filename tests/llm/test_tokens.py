@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import struct
+import weakref
 import zlib
 from collections import defaultdict
 
@@ -14,7 +15,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from roadflow.llm import jobs, packing, token_records
-from roadflow.llm.tokens import TokenEncoder
+from roadflow.llm.token_counts import token_counter
+from roadflow.llm.tokens import TokenEncoder, token_encoder
+from roadflow.llm.toxicity import ToxicityModel
 from roadflow.sinks.store import new_run_dir
 from tests.llm.support import ODD_TEXTS, documents, prose
 
@@ -121,3 +124,13 @@ def test_little_padding_and_bounded_windows():
     assert sum(used.values()) == total
     padding = sum(2048 - n for n in used.values() if n & (n - 1))
     assert padding < 0.005 * total
+
+
+def test_a_process_holds_the_words_of_one_job_at_a_time():
+    path = jobs.tokenizer_path()
+    counter = weakref.ref(token_counter(path))
+    assert token_counter(path) is counter()
+    encoder = weakref.ref(token_encoder(path))
+    assert counter() is None and token_encoder(path) is encoder()
+    ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0).scorer()
+    assert encoder() is None
