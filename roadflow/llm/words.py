@@ -7,7 +7,8 @@ per-word work (features, token ids) is done once per distinct word and task.
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from itertools import filterfalse
 
 import numpy as np
 import xxhash
@@ -63,12 +64,12 @@ class WordCache(dict):
         super().__init__()
         self._compute, self._limit = compute, limit
 
-    def add(self, words: set) -> None:
-        new = {w for w in words if w not in self}
+    def add(self, words: Collection) -> None:
+        new = set(filterfalse(self.__contains__, words))
         if not new:
             return
         if len(self) + len(new) > self._limit:
             self.clear()
-            new = words
+            new = set(words)
         new = list(new)
         self.update(zip(new, self._compute(new)))
